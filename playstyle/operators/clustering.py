@@ -33,6 +33,12 @@ CENTRES_SCHEMA = StructType(
 )
 
 
+# Points per partition when the caller does not fix the layout.  k-means makes
+# one pass over the points per iteration, so small inputs run fastest in few
+# partitions and large ones spread over as many as their size asks for.
+POINTS_PER_PARTITION = 200_000
+
+
 def prepare_points(
     points: DataFrame, features: str = "features", partitions: int | None = None, order_by: str | None = "sid"
 ) -> DataFrame:
@@ -40,13 +46,16 @@ def prepare_points(
 
     k-means|| samples per partition, so the same points in another layout can
     give another (equally valid) solution.  Fixing the partition count and the
-    order inside partitions makes a fit repeatable for tests and reruns.  The
-    array column is kept for scoring.  Release the result with ``unpersist()``.
+    order inside partitions makes a fit repeatable for tests and reruns.  By
+    default the count follows the number of points.  The array column is kept
+    for scoring.  Release the result with ``unpersist()``.
     """
     keep = [order_by] if order_by else []
     df = points.select(*keep, F.col(features).alias("features"), array_to_vector(F.col(features)).alias("_v"))
-    n = partitions or points.sparkSession.sparkContext.defaultParallelism
-    df = df.repartition(n, order_by) if order_by else df.repartition(n)
+    if partitions is None:
+        n_points = points.count()
+        partitions = max(1, -(-n_points // POINTS_PER_PARTITION))
+    df = df.repartition(partitions, order_by) if order_by else df.repartition(partitions)
     if order_by:
         df = df.sortWithinPartitions(order_by, "features")
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -311,7 +311,7 @@ def kmeans_on_pca3(
     return K.assign_nearest(projected, K.centres_of(model)).select("sid", "pc1", "pc2", "pc3", "cluster")
 
 
-def sweep(points: DataFrame, ks=SWEEP_KS, seed: int = 1, dims: int = 3, partitions: int | None = None, threads: int = 4):
+def sweep(points: DataFrame, ks=SWEEP_KS, seed: int = 1, dims: int = 3, partitions: int | None = None, threads: int = 8):
     """(k, silhouette, cost) of a k-means fit per k on one persisted set of points.
 
     The fits are submitted from a small thread pool so that Spark interleaves
