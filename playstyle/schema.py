@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -80,6 +81,36 @@ EXPORT_LINES = StructType(
     ]
 )
 
+
+def _fields(*pairs) -> StructType:
+    return StructType([StructField(name, typ, True) for name, typ in pairs])
+
+
+# Tables kept by the streaming jobs.
+EXPORT_DOCUMENT = StructType(
+    [StructField("line_id", LongType(), True), StructField("oid", StringType(), True)]
+    + [f for f in document_schema(with_doc_id=False).fields]
+)
+EXPORT_REJECT = _fields(("line_id", LongType()), ("export_file", StringType()), ("reason", StringType()))
+REJECTED_GAME = _fields(("sid", StringType()), ("gid", StringType()), ("reason", StringType()))
+_SUMS = (
+    ("kill_sum", LongType()),
+    ("death_sum", LongType()),
+    ("assist_sum", LongType()),
+    ("wards_sum", LongType()),
+    ("rate_sum", DecimalType(22, 2)),
+)
+PLAYER_TOTALS = _fields(("sid", StringType()), *_SUMS, ("n_games", LongType()))
+SNAPSHOT_FEATURES = _fields(
+    ("updateAt", LongType()),
+    ("sid", StringType()),
+    ("n_games", LongType()),
+    ("kda", DoubleType()),
+    ("avg_wards", DoubleType()),
+    ("avg_cs_per_min", DoubleType()),
+    *_SUMS,
+)
+
 # Feature spaces: the ordered columns packed into a feature vector.
 KDA3 = ("kda", "avg_wards", "avg_cs_per_min")
 MEAN5 = ("avg_kill", "avg_death", "avg_assist", "avg_wards", "avg_cs_per_min")
