@@ -28,7 +28,17 @@ def saved_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.read_export_lines(spark, T.table_path(data_dir, "doc_exports"))
+    """Export lines, spread over every core when the scan yields too few partitions.
+
+    Parsing JSON costs far more CPU per byte than reading it, and a small export
+    file is one scan partition.  Large exports span many files and row groups
+    and are read as they are, without the extra exchange.
+    """
+    lines = T.read_export_lines(spark, T.table_path(data_dir, "doc_exports"))
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
 
 
 def source_version(df: DataFrame) -> str:

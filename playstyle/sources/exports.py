@@ -16,73 +16,82 @@ from playstyle import schema as S
 
 # Extended-JSON wrappers accepted for numbers, in the order they are tried.
 NUMBER_WRAPPERS = ("$numberInt", "$numberLong")
-INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL(")
 REJECT_REASONS = ("empty", "malformed", "wrong_type")
+GAME_VALUE_FIELDS = ("kill", "death", "assist", "wards", "cs", "length")
 
 
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f'$["{name}"]', "variant")
 
 
+def _json(x: Column) -> Column:
+    """JSON text of a variant value; its first character tells the kind of value."""
+    return F.to_json(x)
+
+
 def _is_missing(x: Column) -> Column:
     """Absent field (SQL NULL) or JSON null."""
     return x.isNull() | F.coalesce(F.is_variant_null(x), F.lit(False))
 
 
-def _integral_text(typ: Column) -> Column:
-    """The variant holds a whole number (integers, or decimals with scale 0)."""
-    whole_decimal = typ.startswith("DECIMAL(") & typ.endswith(",0)")
-    return typ.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | whole_decimal
-
-
-def _number(x: Column, target: str) -> tuple[Column, Column]:
-    """(value, ok) of a numeric field: a JSON number, a quoted integer or a wrapper.
+def _number(x: Column, target: str, t: Column | None = None) -> tuple[Column, Column]:
+    """(value, ok) of a numeric field: a JSON integer, a quoted integer or a wrapper.
 
     ``ok`` is false when the field is present, not null and none of the accepted
     forms yields a ``target`` value (text, a fraction, an out-of-range value).
+    ``t`` is the value's JSON text when it was already computed.
     """
-    typ = F.schema_of_variant(x)
-    direct = F.when(_integral_text(typ), F.try_variant_get(x, "$", target))
-    quoted = F.when(typ == "STRING", F.try_variant_get(x, "$", "string").try_cast(target))
+    t = _json(x) if t is None else t
+    direct = F.when(t.rlike("^-?[0-9]+$"), t.try_cast(target))
+    quoted = F.when(t.startswith('"'), F.try_variant_get(x, "$", "string").try_cast(target))
     wrapped = None
     for w in NUMBER_WRAPPERS:
         text = F.try_variant_get(x, f'$["{w}"]', "string").try_cast(target)
         wrapped = text if wrapped is None else F.coalesce(wrapped, text)
-    value = F.when(~_is_missing(x), F.coalesce(direct, quoted, F.when(typ.startswith("OBJECT"), wrapped)))
+    value = F.when(~_is_missing(x), F.coalesce(direct, quoted, F.when(t.startswith("{"), wrapped)))
     ok = _is_missing(x) | value.isNotNull()
     return value, ok
 
 
-def _string(x: Column) -> tuple[Column, Column]:
+def _string(x: Column, t: Column | None = None) -> tuple[Column, Column]:
     """(value, ok) of a text field: a JSON string; numbers and containers are the wrong kind."""
-    typ = F.schema_of_variant(x)
-    value = F.when(typ == "STRING", F.try_variant_get(x, "$", "string"))
-    ok = _is_missing(x) | (typ == "STRING")
+    is_text = (_json(x) if t is None else t).startswith('"')
+    value = F.when(is_text, F.try_variant_get(x, "$", "string"))
+    ok = _is_missing(x) | F.coalesce(is_text, F.lit(False))
     return value, ok
 
 
 def _oid(x: Column) -> tuple[Column, Column]:
     """(value, ok) of ``_id``: ``{"$oid": h}`` gives h; a plain string is taken as is."""
-    typ = F.schema_of_variant(x)
+    t = _json(x)
     wrapped = F.try_variant_get(x, '$["$oid"]', "string")
-    value = F.when(typ == "STRING", F.try_variant_get(x, "$", "string")).when(typ.startswith("OBJECT"), wrapped)
+    value = F.when(t.startswith('"'), F.try_variant_get(x, "$", "string")).when(t.startswith("{"), wrapped)
     ok = _is_missing(x) | value.isNotNull()
     return value, ok
 
 
-def _entry(g: Column) -> tuple[Column, Column]:
-    """(struct, ok) of one games entry; a JSON null entry is a NULL struct."""
-    typ = F.schema_of_variant(g)
-    gid, gid_ok = _string(_field(g, "gid"))
+def _entry_fields(g: Column) -> Column:
+    """One games entry split into its field values (still variants) and their JSON
+    texts, each computed once."""
+    names = ("gid", *GAME_VALUE_FIELDS)
+    return F.struct(
+        _is_missing(g).alias("missing"),
+        F.schema_of_variant(g).startswith("OBJECT").alias("is_object"),
+        *[_field(g, name).alias(name) for name in names],
+        *[_json(_field(g, name)).alias(f"{name}_json") for name in names],
+    )
+
+
+def _entry(e: Column) -> Column:
+    """(entry, ok) of one split games entry; a JSON null entry is a NULL struct."""
+    gid, ok = _string(e["gid"], e["gid_json"])
     fields = [gid.alias("gid")]
-    ok = gid_ok
-    for name in ("kill", "death", "assist", "wards", "cs", "length"):
-        val, val_ok = _number(_field(g, name), "int")
+    for name in GAME_VALUE_FIELDS:
+        val, val_ok = _number(e[name], "int", e[f"{name}_json"])
         fields.append(val.alias(name))
         ok = ok & val_ok
-    is_null = _is_missing(g)
-    struct = F.when(~is_null, F.struct(*fields).cast(S.GAME))
-    return struct, is_null | (typ.startswith("OBJECT") & ok)
+    entry = F.when(~e["missing"], F.struct(*fields))
+    return F.struct(entry.alias("e"), (e["missing"] | (e["is_object"] & ok)).alias("ok"))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -92,32 +101,42 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     document fields oid, sid, sname, rank, updateAt and games.  Rejection
     reasons: 'empty' (only blanks), 'malformed' (not one complete JSON object)
     and 'wrong_type' (a known field holds a value of the wrong kind).
+
+    The parse runs in stages so that every variant lookup is evaluated once:
+    the line is parsed, the top-level fields are extracted, each games entry is
+    split into its fields, and only then are values converted and checked.
+    The kind of a value (text, integer, object) is read from the first
+    character of its JSON text, which is cheap for the small scalar values.
     """
     text = F.trim(F.col("line"), F.lit(" \t\r\n\f"))
-    v = F.try_parse_json(text)
-    parsed = lines.select("line_id", "export_file", text.alias("_text"), v.alias("_v"))
+    parsed = lines.select("line_id", "export_file", text.alias("_text"), F.try_parse_json(text).alias("_v"))
     doc = F.col("_v")
-    oid, oid_ok = _oid(_field(doc, "_id"))
-    sid, sid_ok = _string(_field(doc, "sid"))
-    sname, sname_ok = _string(_field(doc, "sname"))
-    rank, rank_ok = _number(_field(doc, "rank"), "int")
-    update_at, upd_ok = _number(_field(doc, "updateAt"), "bigint")
-
-    games_v = _field(doc, "games")
-    games_typ = F.schema_of_variant(games_v)
-    items = F.try_variant_get(games_v, "$", "array<variant>")
-    entries = F.transform(items, lambda g: F.struct(_entry(g)[0].alias("e"), _entry(g)[1].alias("ok")))
-    games = F.when(~_is_missing(games_v), F.transform(entries, lambda e: e["e"]))
-    games_ok = _is_missing(games_v) | (
-        games_typ.startswith("ARRAY") & F.coalesce(F.forall(entries, lambda e: e["ok"]), F.lit(True))
+    fields = parsed.select(
+        "line_id",
+        "export_file",
+        "_text",
+        (doc.isNotNull() & F.col("_text").startswith("{")).alias("_is_object"),
+        *[_field(doc, name).alias(f"_{name}") for name in ("_id", "sid", "sname", "rank", "updateAt", "games")],
+        F.try_variant_get(doc, '$["games"]', "array<variant>").alias("_items"),
     )
+    split = fields.withColumn("_entries", F.transform(F.col("_items"), _entry_fields)).drop("_items")
+    converted = split.withColumn("_entries", F.transform(F.col("_entries"), _entry))
+    oid, oid_ok = _oid(F.col("__id"))
+    sid, sid_ok = _string(F.col("_sid"))
+    sname, sname_ok = _string(F.col("_sname"))
+    rank, rank_ok = _number(F.col("_rank"), "int")
+    update_at, upd_ok = _number(F.col("_updateAt"), "bigint")
+    entries = F.col("_entries")
+    games_missing = _is_missing(F.col("_games"))
+    games = F.when(~games_missing, F.transform(entries, lambda e: e["e"]))
+    games_ok = games_missing | (entries.isNotNull() & F.coalesce(F.forall(entries, lambda e: e["ok"]), F.lit(True)))
     fields_ok = oid_ok & sid_ok & sname_ok & rank_ok & upd_ok & games_ok
     reason = (
         F.when(F.col("_text") == "", F.lit("empty"))
-        .when(doc.isNull() | ~F.schema_of_variant(doc).startswith("OBJECT"), F.lit("malformed"))
+        .when(~F.col("_is_object"), F.lit("malformed"))
         .when(~fields_ok, F.lit("wrong_type"))
     )
-    return parsed.select(
+    return converted.select(
         "line_id",
         "export_file",
         reason.alias("reason"),
