@@ -311,25 +311,37 @@ def kmeans_on_pca3(
     return K.assign_nearest(projected, K.centres_of(model)).select("sid", "pc1", "pc2", "pc3", "cluster")
 
 
-def sweep(points: DataFrame, ks=SWEEP_KS, seed: int = 1, dims: int = 3, partitions: int | None = None, threads: int = 8):
-    """(k, silhouette, cost) of a k-means fit per k on one persisted set of points.
+def sweep_spaces(spaces: dict, ks=SWEEP_KS, seed: int = 1, partitions: int | None = None, threads: int = 8):
+    """(space, k, silhouette, cost) of a k-means fit per space and k.
 
-    The fits are submitted from a small thread pool so that Spark interleaves
-    their jobs; each fit's metrics come from two aggregations over the points.
+    ``spaces`` maps a name to (points, dims).  Every point set is persisted
+    once; all fits of all spaces are then submitted from one thread pool, so
+    Spark interleaves their small jobs and no space waits for the slowest fit
+    of another.  Each fit's metrics come from two aggregations over its points.
     """
-    prepared = K.prepare_points(points, partitions=partitions)
+    prepared = {name: (K.prepare_points(points, partitions=partitions), dims) for name, (points, dims) in spaces.items()}
     try:
-        prepared.count()
+        for df, _ in prepared.values():
+            df.count()
+
+        def run(task):
+            name, k = task
+            df, dims = prepared[name]
+            model = K.fit_prepared(df, k=k, seed=seed)
+            score = K.score_assignment(df, K.centres_of(model), dims)
+            return (name, k, score.silhouette, score.cost)
+
+        tasks = [(name, k) for name in spaces for k in ks]
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tasks)))) as pool:
+            return list(pool.map(run, tasks))
+    finally:
+        for df, _ in prepared.values():
+            df.unpersist()
 
-        def run(k):
-            model = K.fit_prepared(prepared, k=k, seed=seed)
-            score = K.score_assignment(prepared, K.centres_of(model), dims)
-            return (k, score.silhouette, score.cost)
 
-        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            return list(pool.map(run, ks))
-    finally:
-        prepared.unpersist()
+def sweep(points: DataFrame, ks=SWEEP_KS, seed: int = 1, dims: int = 3, partitions: int | None = None, threads: int = 8):
+    """(k, silhouette, cost) of a k-means fit per k on one set of points."""
+    return [r[1:] for r in sweep_spaces({"points": (points, dims)}, ks, seed, partitions, threads)]
 
 
 def sweep_k(spark: SparkSession, data_dir: str, ks=SWEEP_KS, seed: int = 1, partitions: int | None = None) -> DataFrame:
@@ -348,9 +360,8 @@ def sweep_pca_k(
     spark: SparkSession, data_dir: str, dims=PCA_DIMS, ks=SWEEP_KS, seed: int = 1, partitions: int | None = None
 ) -> DataFrame:
     """Silhouette and cost for each k on each projection width of mean5 (one PCA fit)."""
-    rows = []
-    for d, points in _pca_points(spark, data_dir, dims).items():
-        rows += [(d, *r) for r in sweep(points, ks, seed, d, partitions)]
+    spaces = {d: (points, d) for d, points in _pca_points(spark, data_dir, dims).items()}
+    rows = sweep_spaces(spaces, ks, seed, partitions)
     return spark.createDataFrame(rows, "dims int, k int, silhouette double, cost double")
 
 
@@ -358,8 +369,7 @@ def compare_feature_spaces(
     spark: SparkSession, data_dir: str, ks=SWEEP_KS, seed: int = 1, partitions: int | None = None
 ) -> DataFrame:
     """The comparison job: sweeps on pca1, pca2, pca3 and kda3, as (space, k, silhouette, cost)."""
-    rows = []
-    for d, points in _pca_points(spark, data_dir, PCA_DIMS).items():
-        rows += [(f"pca{d}", *r) for r in sweep(points, ks, seed, d, partitions)]
-    rows += [("kda3", *r) for r in sweep(I.kda3_points(spark, data_dir), ks, seed, 3, partitions)]
+    spaces = {f"pca{d}": (points, d) for d, points in _pca_points(spark, data_dir, PCA_DIMS).items()}
+    spaces["kda3"] = (I.kda3_points(spark, data_dir), 3)
+    rows = sweep_spaces(spaces, ks, seed, partitions)
     return spark.createDataFrame(rows, "space string, k int, silhouette double, cost double")
