@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstyle import schema as S
 from playstyle.functions.measures import cs_per_minute as cs_rate
 
 SNAPSHOT = 1570936560
@@ -85,12 +86,14 @@ def cs_per_minute(games: DataFrame) -> DataFrame:
     return games.select("sid", "gid", "cs", "length", cs_rate(F.col("cs"), F.col("length")).alias("cs_per_min"))
 
 
-def invalid_reason() -> Column:
+def invalid_reason(fields=S.GAME_FIELDS) -> Column:
     """First reason that makes a flat game row unusable, or NULL for a valid row.
 
-    A NULL entry shows as a row whose seven game fields are all NULL.
+    A NULL entry shows as a row whose game fields are all NULL.  ``fields`` are
+    the game fields that were read; whether a row is valid does not depend on
+    ``gid`` (a NULL entry also has a NULL ``cs``), so jobs that only aggregate
+    may read the games without it.
     """
-    fields = ["gid", "kill", "death", "assist", "wards", "cs", "length"]
     null_entry = F.lit(True)
     for f in fields:
         null_entry = null_entry & F.col(f).isNull()
@@ -112,7 +115,7 @@ def keep_valid(games: DataFrame, on_invalid: str = "drop") -> DataFrame:
     """
     if on_invalid not in ("drop", "error"):
         raise ValueError(f"on_invalid must be 'drop' or 'error', not {on_invalid!r}")
-    reason = invalid_reason()
+    reason = invalid_reason([f for f in S.GAME_FIELDS if f in games.columns])
     if on_invalid == "error":
         keep = F.when(reason.isNull(), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("invalid game entry: "), reason))

@@ -55,7 +55,8 @@ def cohort_games(spark, data_dir, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK) ->
 
 
 def cohort_totals(spark, data_dir, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK, on_invalid="drop") -> DataFrame:
-    return FT.cohort_totals(documents(spark, data_dir), update_at, max_rank, on_invalid)
+    docs = documents(spark, data_dir, S.MEASURE_FIELDS) if on_invalid == "drop" else documents(spark, data_dir)
+    return FT.cohort_totals(docs, update_at, max_rank, on_invalid)
 
 
 def kda3_points(spark, data_dir, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK) -> DataFrame:

@@ -119,7 +119,8 @@ def stream_snapshot_features(
     """Keep kda3 features per (crawl, player) while documents arrive, late ones
     included; returns the current feature table."""
     out, ckpt = _dirs(spark, "stream_snapshot_features", out_dir, checkpoint_dir)
-    docs = file_stream(spark, source or stream_path(data_dir, "player_docs"), S.DOCUMENT)
+    schema = S.document_schema(S.MEASURE_FIELDS)
+    docs = file_stream(spark, source or stream_path(data_dir, "player_docs"), schema)
     _run(J.start_snapshot_features(docs, out, ckpt, max_rank))
     return snapshot_features_table(spark, out)
 

@@ -105,7 +105,7 @@ def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_per_snapshot(spark: SparkSession, data_dir: str, max_rank=C.MAX_RANK) -> DataFrame:
-    return FT.features_per_snapshot(I.documents(spark, data_dir), max_rank)
+    return FT.features_per_snapshot(I.documents(spark, data_dir, S.MEASURE_FIELDS), max_rank)
 
 
 def cohort_funnel(spark: SparkSession, data_dir: str, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK) -> DataFrame:

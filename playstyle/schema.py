@@ -20,6 +20,8 @@ from pyspark.sql.types import (
 
 GAME_FIELDS = ("gid", "kill", "death", "assist", "wards", "cs", "length")
 COUNTER_FIELDS = ("kill", "death", "assist", "wards")
+# The game fields the feature tables use: all but the game id.
+MEASURE_FIELDS = ("kill", "death", "assist", "wards", "cs", "length")
 
 
 def game_struct(fields=GAME_FIELDS) -> StructType:
