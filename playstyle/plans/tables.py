@@ -132,7 +132,8 @@ def repeated_game_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_validation_report(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Document defects; with a path the report is also written there, beside the documents."""
-    report = R.document_validation_report(I.documents(spark, data_dir))
+    # A NULL entry is visible from any one leaf of the game struct; read only cs.
+    report = R.document_validation_report(I.documents(spark, data_dir, game_fields=("cs",)))
     if report_path is None:
         return report
     report.write.mode("overwrite").parquet(report_path)
