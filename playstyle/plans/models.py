@@ -20,6 +20,7 @@ from playstyle.operators import cohort as C
 from playstyle.operators import projection as P
 from playstyle.operators import text as TX
 from playstyle.plans import inputs as I
+from playstyle.session import run_dir
 
 DEFAULT_MODEL = "kda3_k4"
 SWEEP_KS = tuple(range(2, 10))
@@ -140,8 +141,10 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Cohort kda3 points and probes scored with a stored model, without training.
 
-    With ``out_path`` the assignments (sid, features, prediction) are written
-    there as Parquet, replacing earlier output.
+    The assignments (sid, features, prediction) are written as Parquet to
+    ``out_path`` (by default a fresh folder in the shared folder), replacing
+    earlier output, and the result is read back from there, so the silhouette
+    pass does not recompute the features.
     """
     space, centres = I.saved_model(spark, data_dir, model_name)
     if space != "kda3":
@@ -149,16 +152,16 @@ def score_with_saved_model(
     points = I.kda3_with_probes(spark, data_dir, update_at, max_rank)
     packed = points.withColumn("features", F.array(*[F.col(c) for c in S.KDA3]))
     assigned = K.assign_nearest(packed, centres)
-    if out_path is not None:
-        assigned.select("sid", "features", F.col("cluster").alias("prediction")).write.mode("overwrite").parquet(
-            out_path
-        )
-        assigned = spark.read.parquet(out_path).select(
-            "sid",
-            *[F.col("features")[i].alias(c) for i, c in enumerate(S.KDA3)],
-            "features",
-            F.col("prediction").alias("cluster"),
-        )
+    out_path = out_path or run_dir(spark, "scored")
+    assigned.select("sid", "features", F.col("cluster").alias("prediction")).write.mode("overwrite").parquet(
+        out_path
+    )
+    assigned = spark.read.parquet(out_path).select(
+        "sid",
+        *[F.col("features")[i].alias(c) for i, c in enumerate(S.KDA3)],
+        "features",
+        F.col("prediction").alias("cluster"),
+    )
     stats = K.cluster_stats(assigned, 3)
     sil = K.silhouette_value(assigned, stats, 3)
     return assigned.select("sid", *S.KDA3, "cluster", F.lit(sil).cast("double").alias("silhouette"))
