@@ -40,6 +40,25 @@ def mean_of(total: Column, count: Column) -> Column:
     return total.cast("double") / count.cast("double")
 
 
+# Every value is taken at 18 decimal places and added exactly, so a total does
+# not depend on the order in which partitions and rows are combined.
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
+def exact_sum(x: Column) -> Column:
+    """Sum of doubles that is the same for every row order and partitioning.
+
+    Values and totals must stay below 1e20 in magnitude; the metrics summed this
+    way (squared distances, coordinates, silhouettes of feature points) do.
+    """
+    return F.sum(x.cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def exact_mean(x: Column) -> Column:
+    """Mean of the non-NULL values of ``x`` from :func:`exact_sum`."""
+    return exact_sum(x) / F.count(x).cast("double")
+
+
 def double_text(x: Column) -> Column:
     """Render a double in the shortest form that reads back as the same value.
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from playstyle.functions import vectors as V
+from playstyle.functions.measures import EXACT_SUM_TYPE, exact_mean, exact_sum
 
 CENTRES_SCHEMA = StructType(
     [StructField("cluster", IntegerType(), False), StructField("centre", ArrayType(DoubleType(), False), False)]
@@ -148,7 +150,7 @@ class ClusterStats:
     n: dict[int, int]
     sums: dict[int, list[float]]
     sq: dict[int, float]
-    cost: dict[int, float]
+    cost: dict[int, Decimal]
 
     @property
     def clusters(self) -> list[int]:
@@ -168,13 +170,13 @@ def cluster_stats(
     own centre; without, it is left at 0.
     """
     arr = F.col(features)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(V.squared_norm(arr, dims)).alias("q")]
-    aggs += [F.sum(V.element(arr, i)).alias(f"s{i}") for i in range(dims)]
+    aggs = [F.count(F.lit(1)).alias("n"), exact_sum(V.squared_norm(arr, dims)).alias("q")]
+    aggs += [exact_sum(V.element(arr, i)).alias(f"s{i}") for i in range(dims)]
     if centres:
         own = F.lit(0.0)
         for c, vec in sorted(centres.items()):
             own = F.when(F.col(cluster) == F.lit(int(c)), V.squared_distance(arr, vec)).otherwise(own)
-        aggs.append(F.sum(own).alias("cost"))
+        aggs.append(F.sum(own.cast(EXACT_SUM_TYPE)).alias("cost"))
     else:
         aggs.append(F.lit(0.0).alias("cost"))
     limit = V.MAX_LITERAL_VECTORS + 1
@@ -185,7 +187,7 @@ def cluster_stats(
         n={int(r[cluster]): int(r["n"]) for r in rows},
         sums={int(r[cluster]): [float(r[f"s{i}"]) for i in range(dims)] for r in rows},
         sq={int(r[cluster]): float(r["q"]) for r in rows},
-        cost={int(r[cluster]): float(r["cost"] or 0.0) for r in rows},
+        cost={int(r[cluster]): Decimal(r["cost"] or 0) for r in rows},
     )
 
 
@@ -240,7 +242,7 @@ def silhouette_value(
     if len(stats.clusters) < 2:
         return None
     scored = silhouette_columns(assigned, stats, dims, features, cluster)
-    return scored.agg(F.avg("s")).first()[0]
+    return scored.agg(exact_mean(F.col("s"))).first()[0]
 
 
 def silhouette_score(
@@ -273,7 +275,7 @@ def score_assignment(
     assigned = assign_nearest(points, centres, features, "cluster")
     stats = cluster_stats(assigned, dims, features, "cluster", centres)
     sil = silhouette_value(assigned, stats, dims, features, "cluster")
-    return FitScore(sil, sum(stats.cost.values()), sum(stats.n.values()), len(stats.clusters))
+    return FitScore(sil, float(sum(stats.cost.values(), Decimal(0))), sum(stats.n.values()), len(stats.clusters))
 
 
 def cluster_sizes(assigned: DataFrame, cluster: str = "cluster") -> DataFrame:
@@ -305,8 +307,8 @@ def cluster_profiles(
         own = F.when(F.col("cluster") == F.lit(int(c)), V.squared_distance(arr, vec)).otherwise(own)
     stats = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n_points"),
-        *[F.avg(V.element(arr, i)).alias(n) for i, n in enumerate(names)],
-        F.sum(own).alias("cost"),
+        *[exact_mean(V.element(arr, i)).alias(n) for i, n in enumerate(names)],
+        exact_sum(own).alias("cost"),
     )
     spark = assigned.sparkSession
     frame = spark.createDataFrame([(int(c),) for c in sorted(centres)], "cluster int")

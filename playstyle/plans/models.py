@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from playstyle import schema as S
 from playstyle.functions import vectors as V
+from playstyle.functions.measures import exact_sum
 from playstyle.operators import clustering as K
 from playstyle.operators import cohort as C
 from playstyle.operators import projection as P
@@ -68,7 +69,7 @@ def training_cost(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_
     return points.agg(
         F.lit(model_name).alias("model_name"),
         F.count(F.lit(1)).alias("n_points"),
-        F.coalesce(F.sum(d2), F.lit(0.0)).alias("cost"),
+        F.coalesce(exact_sum(d2), F.lit(0.0)).alias("cost"),
     )
 
 
@@ -200,11 +201,12 @@ def cluster_point_series(
     model_name: str = DEFAULT_MODEL,
     out_path: str | None = None,
 ) -> DataFrame:
-    """Plot-ready 3-D points tagged by cluster; with a path, written partitioned by cluster."""
+    """Plot-ready 3-D points tagged by cluster, written partitioned by cluster to
+    ``out_path`` (by default a fresh folder in the shared folder) and read back,
+    so a plot of one cluster reads only that cluster's files."""
     assigned = assign_clusters(spark, data_dir, model_name)
     points = points_by_cluster(assigned.withColumnRenamed("cluster", "prediction"), clusters)
-    if out_path is None:
-        return points
+    out_path = out_path or run_dir(spark, "cluster_points")
     points.write.mode("overwrite").partitionBy("prediction").parquet(out_path)
     return spark.read.parquet(out_path).select("prediction", "sid", "x", "y", "z")
 

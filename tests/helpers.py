@@ -50,3 +50,24 @@ def assert_same_rows(actual: Counter, expected: Counter, label: str = "") -> Non
         f"{label}: {sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected; "
         f"e.g. missing {str(list(missing)[:2])[:400]} extra {str(list(extra)[:2])[:400]}"
     )
+
+
+def java_double_text(v: float) -> str:
+    """A double as its shortest round-trip decimal, in the JVM's layout:
+    at least one digit after the point, and d.dddEn below 1e-3 or from 1e7 on."""
+    if math.isnan(v):
+        return "NaN"
+    if v == 0:
+        return "-0.0" if math.copysign(1.0, v) < 0 else "0.0"
+    sign = "-" if v < 0 else ""
+    shortest = Decimal(repr(abs(v)))
+    exp = shortest.adjusted()
+    sig = "".join(map(str, shortest.as_tuple().digits)).rstrip("0") or "0"
+    if 1e-3 <= abs(v) < 1e7:
+        if exp >= 0:
+            whole = sig[: exp + 1].ljust(exp + 1, "0")
+            frac = sig[exp + 1 :] or "0"
+        else:
+            whole, frac = "0", "0" * (-exp - 1) + sig
+        return f"{sign}{whole}.{frac}"
+    return f"{sign}{sig[0]}.{sig[1:] or '0'}E{exp}"
