@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playstyle.operators import cohort as C
 from playstyle.operators import features as FT
@@ -27,14 +26,10 @@ def ingest_export_documents(
     lines = I.export_lines(spark, data_dir)
     if out_dir is None:
         return X.ingest_export_documents(lines, strict)
-    parsed = X.parse_export_lines(lines)
-    if strict:
-        parsed = parsed.filter(
-            F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(F.lit("rejected export line")))
-        )
-    parsed = parsed.persist()
+    parsed = X.parse_export_lines(lines).persist()
     try:
-        X.accepted_documents(parsed).write.mode("overwrite").parquet(f"{out_dir}/documents")
+        docs = X.strict_documents(parsed) if strict else X.accepted_documents(parsed)
+        docs.write.mode("overwrite").parquet(f"{out_dir}/documents")
         X.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     finally:
         parsed.unpersist()

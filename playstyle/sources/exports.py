@@ -152,26 +152,39 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 DOCUMENT_COLUMNS = ("line_id", "oid", "sid", "sname", "rank", "updateAt", "games")
 
 
+def _rows_where(parsed: DataFrame, keep: Column, columns, otherwise: Column | None = None) -> DataFrame:
+    """``columns`` of the rows of ``parsed`` where ``keep`` holds.
+
+    The rows are selected by exploding a zero- or one-element list instead of a
+    filter: the optimizer would push a filter below the parse stages and, by
+    inlining them, run the whole parse twice.  ``otherwise`` replaces the empty
+    list for rows that are not kept (``raise_error`` in strict mode).
+    """
+    one = F.array(F.struct(*columns))
+    rows = F.when(keep, one) if otherwise is None else F.when(keep, one).otherwise(otherwise)
+    return parsed.select(F.explode(rows).alias("_row")).select(*[F.col("_row")[c].alias(c) for c in columns])
+
+
 def accepted_documents(parsed: DataFrame) -> DataFrame:
     """Accepted lines as typed documents (line_id, oid and the document fields)."""
-    return parsed.filter(F.col("reason").isNull()).select(*DOCUMENT_COLUMNS)
+    return _rows_where(parsed, F.col("reason").isNull(), DOCUMENT_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Rejected lines with their file and reason: the quarantine."""
-    return parsed.filter(F.col("reason").isNotNull()).select("line_id", "export_file", "reason")
+    return _rows_where(parsed, F.col("reason").isNotNull(), ("line_id", "export_file", "reason"))
+
+
+def strict_documents(parsed: DataFrame) -> DataFrame:
+    """Accepted lines as documents; the job fails on the first rejected line."""
+    failure = F.raise_error(F.concat(F.lit("rejected export line "), F.col("line_id").cast("string")))
+    return _rows_where(parsed, F.col("reason").isNull(), DOCUMENT_COLUMNS, failure)
 
 
 def ingest_export_documents(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Typed documents of the accepted lines; with ``strict`` a rejected line fails the job."""
     parsed = parse_export_lines(lines)
-    if strict:
-        parsed = parsed.filter(
-            F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
-                F.raise_error(F.concat(F.lit("rejected export line "), F.col("line_id").cast("string")))
-            )
-        )
-    return accepted_documents(parsed)
+    return strict_documents(parsed) if strict else accepted_documents(parsed)
 
 
 def as_player_documents(docs: DataFrame) -> DataFrame:

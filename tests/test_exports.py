@@ -147,3 +147,17 @@ def test_ingest_writes_documents_and_quarantine(spark, sf001, scratch_dir):
     total = spark.read.parquet(os.path.join(sf001, "doc_exports.parquet")).count()
     assert docs.count() + rejects.count() == total
     assert docs.select("line_id").distinct().count() == docs.count()
+
+
+def test_strict_mode_fails_on_a_rejected_line(spark, sf001, scratch_dir):
+    with pytest.raises(Exception):
+        EX.ingest_export_documents(spark, sf001, strict=True).collect()
+    with pytest.raises(Exception):
+        EX.ingest_export_documents(spark, sf001, out_dir=f"{scratch_dir}/strict", strict=True)
+
+
+def test_strict_mode_passes_clean_lines(spark):
+    # Made-up clean export lines.
+    lines = ['{"sid": "1", "rank": 3, "updateAt": 1570936560, "games": []}', '{"sid": "2"}']
+    df = spark.createDataFrame([(i, "f", l) for i, l in enumerate(lines)], "line_id bigint, export_file string, line string")
+    assert X.ingest_export_documents(df, strict=True).count() == 2
