@@ -1 +1 @@
-"""Readers of player documents, raw exports and small reference tables."""
+"""Readers of player documents, raw exports and the small probe and centre tables."""
