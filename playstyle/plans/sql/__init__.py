@@ -1,8 +1,9 @@
-"""Reference SQL stating what the table queries of :mod:`playstyle.plans.tables` return.
+"""Reference SQL stating what queries of :mod:`playstyle.plans.tables` and
+:mod:`playstyle.plans.models` return.
 
 Each ``NAME.sql`` file is a standalone query over views named after the input
-tables (``player_docs``, ``probe_players``) with the default parameters of the
-Spark query of the same name.  It is written for DuckDB and serves as an
+tables (``player_docs``, ``probe_players``, ``saved_centres``) with the default
+parameters of the Spark query of the same name.  It is written for DuckDB and serves as an
 independent statement of the results, used by the test-suite.
 """
 
