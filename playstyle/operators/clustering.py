@@ -191,14 +191,11 @@ def cluster_stats(
     )
 
 
-def _mean_sq_to(arr: Column, norm2: Column, n: int, s: Sequence[float], q: float, exclude_self: bool) -> Column:
-    """Mean squared distance from the point to the points of one cluster."""
+def _sq_total_to(arr: Column, norm2: Column, n: int, s: Sequence[float], q: float) -> Column:
+    """Sum of squared distances from the point to the points of one cluster,
+    from the cluster's count ``n``, coordinate sums ``s`` and squared-norm sum ``q``."""
     total = F.lit(float(n)) * norm2 - F.lit(2.0) * V.dot(arr, s) + F.lit(float(q))
-    total = F.greatest(total, F.lit(0.0))
-    divisor = n - 1 if exclude_self else n
-    if divisor <= 0:
-        return F.lit(None).cast("double")
-    return total / F.lit(float(divisor))
+    return F.greatest(total, F.lit(0.0))
 
 
 def silhouette_columns(
@@ -209,24 +206,24 @@ def silhouette_columns(
     a: mean distance to the other points of its cluster (NULL when it is alone);
     b: least mean distance to the points of another cluster (NULL with one cluster);
     s: (b - a) / max(a, b), 0 for a lone point, for a = b and with one cluster.
+
+    The distance totals to every cluster are computed once per point into an
+    array, so the expressions grow linearly with the number of clusters.
     """
     arr = F.col(features)
     norm2 = V.squared_norm(arr, dims)
     cl = F.col(cluster)
-    a = F.lit(None).cast("double")
-    for c in stats.clusters:
-        a = F.when(cl == F.lit(c), _mean_sq_to(arr, norm2, stats.n[c], stats.sums[c], stats.sq[c], True)).otherwise(a)
-    b = F.lit(None).cast("double")
-    if len(stats.clusters) > 1:
-        for c in stats.clusters:
-            others = [
-                _mean_sq_to(arr, norm2, stats.n[o], stats.sums[o], stats.sq[o], False)
-                for o in stats.clusters
-                if o != c
-            ]
-            least = others[0] if len(others) == 1 else F.least(*others)
-            b = F.when(cl == F.lit(c), least).otherwise(b)
-    out = assigned.withColumn("a", a).withColumn("b", b)
+    ids = stats.clusters
+    totals = [_sq_total_to(arr, norm2, stats.n[c], stats.sums[c], stats.sq[c]) for c in ids]
+    staged = assigned.withColumn("_totals", F.array(*totals))
+    total = [F.col("_totals")[i] for i in range(len(ids))]
+    own = [F.when(cl == F.lit(c), total[i] / F.lit(float(stats.n[c] - 1))) for i, c in enumerate(ids) if stats.n[c] > 1]
+    a = F.coalesce(*own, F.lit(None).cast("double")) if own else F.lit(None).cast("double")
+    if len(ids) > 1:
+        b = F.least(*[F.when(cl != F.lit(c), total[i] / F.lit(float(stats.n[c]))) for i, c in enumerate(ids)])
+    else:
+        b = F.lit(None).cast("double")
+    out = staged.withColumn("a", a).withColumn("b", b).drop("_totals")
     s = (
         F.when(F.col("a").isNull() | F.col("b").isNull(), F.lit(0.0))
         .when(F.col("a") == F.col("b"), F.lit(0.0))
