@@ -54,13 +54,20 @@ def prepare_points(
     """
     keep = [order_by] if order_by else []
     df = points.select(*keep, F.col(features).alias("features"), array_to_vector(F.col(features)).alias("_v"))
+    counted = None
     if partitions is None:
-        n_points = points.count()
-        partitions = max(1, -(-n_points // POINTS_PER_PARTITION))
+        # Count from a cached copy so that sizing the layout does not compute the points twice.
+        counted = df.persist(StorageLevel.MEMORY_AND_DISK)
+        partitions = max(1, -(-counted.count() // POINTS_PER_PARTITION))
+        df = counted
     df = df.repartition(partitions, order_by) if order_by else df.repartition(partitions)
     if order_by:
         df = df.sortWithinPartitions(order_by, "features")
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if counted is not None:
+        df.count()
+        counted.unpersist()
+    return df
 
 
 def kmeans_estimator(k: int = 4, seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> KMeans:
