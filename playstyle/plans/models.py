@@ -18,6 +18,7 @@ from playstyle.functions import vectors as V
 from playstyle.functions.measures import exact_sum
 from playstyle.operators import clustering as K
 from playstyle.operators import cohort as C
+from playstyle.operators import features as FT
 from playstyle.operators import projection as P
 from playstyle.operators import text as TX
 from playstyle.plans import inputs as I
@@ -132,6 +133,66 @@ def style_changes_between_snapshots(
     return joined.select("sid", "cluster_from", "cluster_to", (F.col("cluster_from") != F.col("cluster_to")).alias("changed"))
 
 
+def clusters_per_crawl(
+    spark: SparkSession, data_dir: str, max_rank: int = C.MAX_RANK, model_name: str = DEFAULT_MODEL
+) -> DataFrame:
+    """(updateAt, sid, cluster): every crawl's ranked kda3 points labelled by a stored kda3 model.
+
+    One aggregation over all crawls builds the points (``features_per_snapshot``);
+    the centres are literals in the labelling expression, so no join is needed.
+    """
+    space, centres = I.saved_model(spark, data_dir, model_name)
+    if space != "kda3":
+        raise ValueError(f"model {model_name!r} is not a kda3 model")
+    per_crawl = FT.features_per_snapshot(I.documents(spark, data_dir, S.MEASURE_FIELDS), max_rank)
+    points = FT.assemble_vector(per_crawl, keep=("updateAt", "sid"))
+    return points.select("updateAt", "sid", V.nearest(F.col("features"), centres)["cluster"].alias("cluster"))
+
+
+def cluster_drift_per_crawl(
+    spark: SparkSession, data_dir: str, max_rank: int = C.MAX_RANK, model_name: str = DEFAULT_MODEL
+) -> DataFrame:
+    """Per crawl, the number and share of ranked players in each cluster of a stored model.
+
+    Follows how the ladder's mix of play styles shifts from crawl to crawl.
+    Counts are partially aggregated before the shuffle; the share's window runs
+    over the aggregated rows, at most one per (crawl, cluster).  Clusters
+    without players in a crawl have no row.
+    """
+    counts = clusters_per_crawl(spark, data_dir, max_rank, model_name).groupBy("updateAt", "cluster").agg(
+        F.count(F.lit(1)).alias("n_players")
+    )
+    total = F.sum("n_players").over(Window.partitionBy("updateAt"))
+    return counts.select("updateAt", "cluster", "n_players", (F.col("n_players") / total).alias("share"))
+
+
+def player_style_history(
+    spark: SparkSession, data_dir: str, max_rank: int = C.MAX_RANK, model_name: str = DEFAULT_MODEL
+) -> DataFrame:
+    """Each player's cluster in every crawl they were ranked in, with the cluster of their previous crawl.
+
+    One row per (sid, updateAt).  ``prev_update_at`` and ``prev_cluster`` are
+    those of the player's latest earlier crawl (NULL on the first),
+    ``changed`` says whether the cluster differs from it, and ``crawl_seq``
+    numbers the player's crawls from 1.  Documents without a crawl time have
+    no place in the sequence and are left out.  Points are aggregated to one
+    per (crawl, player) before the window, so a player's window holds at most
+    one row per crawl however many documents or games they have.
+    """
+    labelled = clusters_per_crawl(spark, data_dir, max_rank, model_name).filter(F.col("updateAt").isNotNull())
+    by_player = Window.partitionBy("sid").orderBy("updateAt")
+    prev_cluster = F.lag("cluster").over(by_player)
+    return labelled.select(
+        "sid",
+        "updateAt",
+        "cluster",
+        F.lag("updateAt").over(by_player).alias("prev_update_at"),
+        prev_cluster.alias("prev_cluster"),
+        (F.col("cluster") != prev_cluster).alias("changed"),
+        F.row_number().over(by_player).alias("crawl_seq"),
+    )
+
+
 def score_with_saved_model(
     spark: SparkSession,
     data_dir: str,

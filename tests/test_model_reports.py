@@ -92,3 +92,36 @@ def test_probe_nearest_players(spark, sf001, n):
         assert [pos for pos, _, _ in rows] == list(range(1, len(ranked) + 1))
         assert [s for _, s, _ in rows] == [s for _, s in ranked]
         assert [d for _, _, d in rows] == pytest.approx([d for d, _ in ranked], rel=1e-9)
+
+
+def test_style_history_agrees_with_two_crawl_changes(spark, sf001):
+    history = {(r["sid"], r["updateAt"]): r for r in MD.player_style_history(spark, sf001).collect()}
+    changes = MD.style_changes_between_snapshots(spark, sf001).collect()
+    assert changes
+    for r in changes:
+        assert history[(r["sid"], 1570914960)]["cluster"] == r["cluster_from"]
+        assert history[(r["sid"], 1570936560)]["cluster"] == r["cluster_to"]
+    for r in history.values():
+        if r["prev_update_at"] is None:
+            assert r["crawl_seq"] == 1 and r["prev_cluster"] is None and r["changed"] is None
+        else:
+            prev = history[(r["sid"], r["prev_update_at"])]
+            assert prev["crawl_seq"] == r["crawl_seq"] - 1
+            assert r["changed"] == (prev["cluster"] != r["cluster"])
+
+
+def test_cluster_drift_counts_the_history_rows(spark, sf001):
+    per_crawl = {}
+    for r in MD.player_style_history(spark, sf001).collect():
+        per_crawl.setdefault(r["updateAt"], {}).setdefault(r["cluster"], 0)
+        per_crawl[r["updateAt"]][r["cluster"]] += 1
+    drift = MD.cluster_drift_per_crawl(spark, sf001).collect()
+    got = {}
+    for r in drift:
+        got.setdefault(r["updateAt"], {})[r["cluster"]] = r["n_players"]
+    assert got == per_crawl
+    for crawl, counts in got.items():
+        total = sum(counts.values())
+        shares = [r["share"] for r in drift if r["updateAt"] == crawl]
+        assert sum(shares) == pytest.approx(1.0)
+        assert all(r["share"] == pytest.approx(r["n_players"] / total) for r in drift if r["updateAt"] == crawl)
