@@ -118,6 +118,39 @@ def pipeline_fit(
         df.unpersist()
 
 
+def fit_with_sizes(
+    points: DataFrame,
+    k: int = 4,
+    seed: int = 1,
+    features: str = "features",
+    partitions: int | None = None,
+    order_by: str | None = "sid",
+    max_iter: int = 20,
+    storable: bool = False,
+):
+    """Fit k-means and count the points nearest each centre, building the points once.
+
+    Returns ``(model, frame)`` where ``frame`` holds rows (cluster, centre,
+    size).  The sizes are counted on the persisted points before they are
+    released, so the input is not computed again; only k counts reach the
+    driver.  ``storable`` fits the one-stage pipeline that can be saved.
+    """
+    df = prepare_points(points, features, partitions, order_by)
+    try:
+        if df.isEmpty():
+            raise ValueError("k-means needs at least one point; the input is empty")
+        estimator = kmeans_estimator(k, seed, max_iter)
+        model = Pipeline(stages=[estimator]).fit(df) if storable else estimator.fit(df)
+        centres = centres_of(model)
+        counted = cluster_sizes(assign_nearest(df.select("features"), centres, "features", "cluster")).collect()
+    finally:
+        df.unpersist()
+    sizes = {int(r["cluster"]): int(r["size"]) for r in counted}
+    rows = [(int(c), [float(x) for x in v], sizes.get(int(c), 0)) for c, v in sorted(centres.items())]
+    frame = df.sparkSession.createDataFrame(rows, "cluster int, centre array<double>, size bigint")
+    return model, frame
+
+
 def centres_of(model) -> dict[int, list[float]]:
     """Centres of a fitted k-means model or of a pipeline ending in one, by cluster id."""
     if isinstance(model, PipelineModel):

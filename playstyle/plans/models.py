@@ -32,18 +32,16 @@ PCA_NAMES = ("kill", "death", "assist", "wards", "cs_per_min")
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 1, partitions: int | None = None) -> DataFrame:
     """Centres of k-means on the cohort's kda3 points (no probes), with their sizes."""
-    points = I.kda3_points(spark, data_dir)
-    model = K.kmeans_fit(points, k=k, seed=seed, partitions=partitions)
-    return K.centres_with_sizes(points, K.centres_of(model))
+    _, frame = K.fit_with_sizes(I.kda3_points(spark, data_dir), k=k, seed=seed, partitions=partitions)
+    return frame
 
 
 def storable_kmeans_fit(
     spark: SparkSession, data_dir: str, k: int = 4, seed: int = 1, partitions: int | None = None
 ) -> DataFrame:
     """As :func:`kmeans_fit`, as a one-stage pipeline that ``save_model`` can store."""
-    points = I.kda3_points(spark, data_dir)
-    model = K.pipeline_fit(points, k=k, seed=seed, partitions=partitions)
-    return K.centres_with_sizes(points, K.centres_of(model))
+    _, frame = K.fit_with_sizes(I.kda3_points(spark, data_dir), k=k, seed=seed, partitions=partitions, storable=True)
+    return frame
 
 
 def assign_clusters(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
