@@ -81,3 +81,26 @@ def pca_project(points: DataFrame, comps: Components, features: str = "features"
     """Dot products of each uncentred, unscaled point with the components: pc1, pc2, ..."""
     arr = F.col(features)
     return points.select(*keep, *[V.dot(arr, vec).alias(f"{prefix}{i + 1}") for i, vec in enumerate(comps.loadings)])
+
+
+def standardise(points: DataFrame, dims: int, features: str = "features") -> DataFrame:
+    """The feature array with each component centred on its mean and divided by its sample deviation.
+
+    One aggregation gathers the ``dims`` means and deviations (Spark's
+    mergeable central moments, stable in one pass); only those 2·dims numbers
+    reach the driver, and the rescaling is a literal expression per row.  A
+    component without spread (a constant, or a single point) becomes 0.
+    """
+    arr = F.col(features)
+    stats = points.agg(
+        *[F.avg(arr[i]).alias(f"m{i}") for i in range(dims)],
+        *[F.stddev_samp(arr[i]).alias(f"s{i}") for i in range(dims)],
+    ).first()
+    scaled = []
+    for i in range(dims):
+        mean, dev = stats[f"m{i}"], stats[f"s{i}"]
+        if mean is None or dev is None or dev == 0 or dev != dev:
+            scaled.append(F.lit(0.0))
+        else:
+            scaled.append((arr[i] - F.lit(float(mean))) / F.lit(float(dev)))
+    return points.withColumn(features, F.array(*scaled))

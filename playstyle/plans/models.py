@@ -437,3 +437,23 @@ def compare_feature_spaces(
     spaces["kda3"] = (I.kda3_points(spark, data_dir), 3)
     rows = sweep_spaces(spaces, ks, seed, partitions)
     return spark.createDataFrame(rows, "space string, k int, silhouette double, cost double")
+
+
+def feature_scaling_comparison(
+    spark: SparkSession, data_dir: str, ks=SWEEP_KS, seed: int = 1, partitions: int | None = None
+) -> DataFrame:
+    """Silhouette and cost per k on the kda3 and mean5 points, unscaled and standardised.
+
+    kda3 mixes a ratio, a per-game count and a rate, so its distances are
+    dominated by the widest feature; standardising gives every feature the same
+    weight.  The sweep shows whether the separation of play styles holds under
+    both.  Rows (space, scaling, k, silhouette, cost) with scaling ``none`` or
+    ``standard``; each metric is measured in the space that was clustered.
+    """
+    spaces = {}
+    for space, points in (("kda3", I.kda3_points(spark, data_dir)), ("mean5", I.mean5_points(spark, data_dir))):
+        dims = _dims_of(space)
+        spaces[(space, "none")] = (points, dims)
+        spaces[(space, "standard")] = (P.standardise(points, dims), dims)
+    rows = [(space, scaling, k, sil, cost) for (space, scaling), k, sil, cost in sweep_spaces(spaces, ks, seed, partitions)]
+    return spark.createDataFrame(rows, "space string, scaling string, k int, silhouette double, cost double")

@@ -120,3 +120,44 @@ def test_sweep_k_reports_each_k(spark, sf001):
     assert [r["k"] for r in rows] == [2, 3]
     for r in rows:
         assert -1.0 <= r["silhouette"] <= 1.0 and r["cost"] >= 0
+
+
+def test_standardise_matches_numpy(spark, sf001):
+    from playstyle.operators import projection as P
+
+    points = I.mean5_points(spark, sf001)
+    sids, x = matrix(points)
+    got = dict(zip(*matrix(P.standardise(points, 5))))
+    expected = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    for sid, row in zip(sids, expected):
+        assert got[sid] == pytest.approx(row.tolist(), rel=1e-9, abs=1e-9)
+
+
+def test_standardise_turns_constant_components_to_zero(spark):
+    from playstyle.operators import projection as P
+
+    df = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [1.0, 4.0]), ("c", [1.0, 6.0])], "sid string, features array<double>")
+    got = {r["sid"]: r["features"] for r in P.standardise(df, 2).collect()}
+    assert got == {"a": [0.0, -1.0], "b": [0.0, 0.0], "c": [0.0, 1.0]}
+    single = spark.createDataFrame([("a", [3.0])], "sid string, features array<double>")
+    assert P.standardise(single, 1).collect()[0]["features"] == [0.0]
+
+
+def test_feature_scaling_comparison(spark, sf001):
+    ks = (2, 3)
+    rows = MD.feature_scaling_comparison(spark, sf001, ks=ks).collect()
+    assert sorted((r["space"], r["scaling"], r["k"]) for r in rows) == sorted(
+        (s, c, k) for s in ("kda3", "mean5") for c in ("none", "standard") for k in ks
+    )
+    unscaled = {r["k"]: (r["silhouette"], r["cost"]) for r in MD.sweep_k(spark, sf001, ks=ks).collect()}
+    for r in rows:
+        assert -1.0 <= r["silhouette"] <= 1.0 and r["cost"] >= 0
+        if (r["space"], r["scaling"]) == ("kda3", "none"):
+            assert (r["silhouette"], r["cost"]) == pytest.approx(unscaled[r["k"]])
+    sids, x = matrix(I.kda3_points(spark, sf001))
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    scaled = spark.createDataFrame([(s, row.tolist()) for s, row in zip(sids, z)], "sid string, features array<double>")
+    expected = {k: (sil, cost) for k, sil, cost in MD.sweep(scaled, ks)}
+    for r in rows:
+        if (r["space"], r["scaling"]) == ("kda3", "standard"):
+            assert (r["silhouette"], r["cost"]) == pytest.approx(expected[r["k"]], rel=1e-6, abs=1e-9)
