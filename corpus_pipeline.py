@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playstyle.llm import bpe, mixing, quality, secrets
+from playstyle.llm import bpe, jaccard, mixing, quality, secrets
 from playstyle.session import run_dir
 
 
@@ -19,6 +19,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return quality.judge(docs).filter(F.col("rejected_by").isNull()).select(*docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group whose texts are alike, the one with the smallest id.
+
+    Documents without an id are kept, since nothing tells them apart.
+    """
+    named = docs.filter(F.col("doc_id").isNotNull())
+    first = jaccard.link_documents(named).filter("doc_id = component_id").select("doc_id").distinct()
+    row = F.row_number().over(Window.partitionBy("doc_id").orderBy("source"))
+    kept = named.join(first, "doc_id", "left_semi").withColumn("row", row).filter("row = 1")
+    return kept.select(*docs.columns).union(docs.filter(F.col("doc_id").isNull()))
+
+
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their secrets masked."""
     found = secrets.find_secrets(docs)
@@ -40,6 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 #: (name, function of (spark, docs, data_dir)) in the order in which they run.
 STAGES = [
     ("quality_rules", keep_good_documents),
+    ("near_duplicates", drop_near_duplicates),
     ("secret_scan", mask_secrets),
     ("source_mixture", mix_sources),
     ("tokenize", tokenize),

@@ -14,7 +14,6 @@ import base64
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +31,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-#: Chunks whose ids a worker remembers; beyond that it starts afresh.
+#: Chunks whose ids a worker remembers at most.
 MEMO_ENTRIES = 1 << 20
 #: Longer chunks are encoded each time.
 MEMO_CHARS = 64
+#: Pre-tokens that share a queue: enough to share its steps, few enough to stay in a processor's cache.
+MERGED_TOGETHER = 600
+#: Rows that a worker handles at a time.
+SLICE_ROWS = 1000
 
 
 class RankQueue:
-    """Positions waiting under small integer ranks; ``pop`` gives the lowest rank's first position."""
+    """Buckets of positions under small integer ranks, taken lowest rank first."""
 
     def __init__(self, size: int):
         self.bits = max(1, (size - 1).bit_length() + 1 >> 1)
@@ -47,29 +50,22 @@ class RankQueue:
         self.high = 0
         self.buckets: dict[int, list[int]] = {}
 
-    def push(self, rank: int, at: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], at)
-            return
-        self.buckets[rank] = [at]
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Start the bucket of a rank that has none."""
+        self.buckets[rank] = positions
         word = rank >> self.bits
         self.low[word] |= 1 << (rank & (1 << self.bits) - 1)
         self.high |= 1 << word
 
-    def pop(self) -> tuple[int, int] | None:
-        if not self.high:
-            return None
+    def take(self) -> tuple[int, list[int]]:
+        """Remove the lowest rank's bucket; its positions in order."""
         word = (self.high & -self.high).bit_length() - 1
         bits = self.low[word]
         rank = (word << self.bits) + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        at = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.low[word] = bits & bits - 1
-            if not self.low[word]:
-                self.high &= self.high - 1
-        return rank, at
+        self.low[word] = bits & bits - 1
+        if not self.low[word]:
+            self.high &= self.high - 1
+        return rank, sorted(self.buckets.pop(rank))
 
 
 class ByteBPE:
@@ -80,66 +76,114 @@ class ByteBPE:
         self.words = {i: b for b, i in ranks.items()}
         self.findall: Callable[[str], list[str]] = regex.compile(pattern).findall
         self.queue = RankQueue(max(ranks.values()) + 1)
+        self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)])
+        self.pair_ranks = np.array([ranks.get(bytes([i, j]), -1) for i in range(256) for j in range(256)])
+        # Two generations: what is still in use moves from the old one to the new one.
         self.memo: dict[str, bytes] = {}
-
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Ids of one pre-token."""
-        ranks = self.ranks
-        if (whole := ranks.get(piece)) is not None:
-            return [whole]
-        n, push, pop = len(piece), self.queue.push, self.queue.pop
-        # A token starts at each live position and ends where the next one starts.
+        self.old_memo: dict[str, bytes] = {}
+
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each pre-token, as little-endian unsigned 32-bit integers.
+
+        All pre-tokens share one linked list and one queue, in which no pair reaches
+        over the edge between two of them.
+        """
+        raw = b"".join(pieces)
+        n, get, queue = len(raw), self.ranks.get, self.queue
+        if not n:
+            return [b""] * len(pieces)
+        data = np.frombuffer(raw, np.uint8).astype(np.int64)
+        ends = np.cumsum([len(p) for p in pieces])
+        edge = np.zeros(n + 1, bool)
+        edge[0] = edge[ends] = True
+        first = np.append(np.where(edge[1:n], -1, self.pair_ranks[data[:-1] * 256 + data[1:]]), -1)
+        waiting = np.flatnonzero(first >= 0)
+        waiting = waiting[np.argsort(first[waiting], kind="stable")]
+        ranks, starts = np.unique(first[waiting], return_index=True)
+        for rank, positions in zip(ranks.tolist(), np.split(waiting, starts[1:]), strict=False):
+            queue.open(rank, positions.tolist())
+        # A token starts at each live position, which ids marks, and ends where the next one starts.
+        ids, pair, edge = self.byte_ids[data].tolist(), first.tolist(), edge.tolist()
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        pair: list[int | None] = [ranks.get(piece[i : i + 2]) for i in range(n - 1)] + [None, None]
-        for i, rank in enumerate(pair):
-            if rank is not None:
-                push(rank, i)
-        while (item := pop()) is not None:
-            rank, i = item
-            if pair[i] != rank:
-                continue
-            gone = after[i]
-            end = after[i] = after[gone]
-            before[end] = i
-            pair[gone] = None
-            pair[i] = new = ranks.get(piece[i : after[end]]) if end < n else None
-            if new is not None:
-                push(new, i)
-            if i:
-                left = before[i]
-                pair[left] = new = ranks.get(piece[left:end])
-                if new is not None:
-                    push(new, left)
-        ids, i = [], 0
-        while i < n:
-            ids.append(ranks[piece[i : after[i]]])
-            i = after[i]
-        return ids
-
-    def _remember(self, part: str, ids: bytes) -> bytes:
-        if len(part) <= MEMO_CHARS:
-            if len(self.memo) >= MEMO_ENTRIES:
-                self.memo.clear()
-            self.memo[part] = ids
+        buckets = queue.buckets
+        while queue.high:
+            rank, bucket = queue.take()
+            for done, i in enumerate(bucket, 1):
+                if pair[i] != rank:
+                    continue  # stale
+                gone = after[i]
+                end = after[i] = after[gone]
+                before[end] = i
+                ids[i], ids[gone], pair[i], pair[gone] = rank, -1, -1, -1
+                lower = False
+                if not edge[end] and (new := get(raw[i : after[end]])) is not None:
+                    pair[i] = new
+                    if new in buckets:
+                        buckets[new].append(i)
+                    else:
+                        queue.open(new, [i])
+                    lower |= new < rank
+                if not edge[i]:
+                    left = before[i]
+                    if (new := get(raw[left:end])) is None:
+                        pair[left] = -1
+                    else:
+                        pair[left] = new
+                        if new in buckets:
+                            buckets[new].append(left)
+                        else:
+                            queue.open(new, [left])
+                        lower |= new < rank
+                if lower and done < len(bucket):
+                    queue.open(rank, bucket[done:])
+                    break
+        found = np.array(ids)
+        live = found >= 0
+        sizes = np.cumsum(live)[ends - 1] * 4 if len(ends) else []
+        coded, at, out = found[live].astype("<u4").tobytes(), 0, []
+        for to in sizes.tolist():
+            out.append(coded[at:to])
+            at = to
+        return out
+
+    def _new_ids(self, chunks: set[str]) -> dict[str, bytes]:
+        """Ids of chunks that the younger memo lacks; short ones are remembered."""
+        old = self.old_memo
+        ids = {c: old[c] for c in chunks if c in old}
+        parts = {c: self.findall(c) for c in chunks if c not in ids}
+        # A chunk with several pre-tokens mostly is a known word with a punctuation mark.
+        known = {p: self.memo.get(p) or old.get(p) for pieces in parts.values() if len(pieces) > 1 for p in pieces}
+        new = {p for p, i in known.items() if i is None}
+        new.update(c for c, pieces in parts.items() if len(pieces) == 1)
+        coded = {p: p.encode() for p in new}
+        whole = {p: self.ranks[c].to_bytes(4, "little") for p, c in coded.items() if c in self.ranks}
+        merged = [p for p in new if p not in whole]
+        for at in range(0, len(merged), MERGED_TOGETHER):
+            part = merged[at : at + MERGED_TOGETHER]
+            whole.update(zip(part, self.encode_pieces([coded[p] for p in part]), strict=True))
+        known.update(whole)
+        ids.update((c, known[c] if len(p) == 1 else b"".join([known[x] for x in p])) for c, p in parts.items())
+        if len(self.memo) >= MEMO_ENTRIES // 2:
+            self.old_memo, self.memo = self.memo, {}
+        self.memo.update((c, i) for found in (whole, ids) for c, i in found.items() if len(c) <= MEMO_CHARS)
         return ids
 
-    def _piece(self, piece: str) -> bytes:
-        return self._remember(piece, np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
-
-    def _chunk(self, chunk: str) -> bytes:
-        pieces = self.findall(chunk)
-        if len(pieces) == 1:
-            return self._piece(chunk)
-        return self._remember(chunk, b"".join([self.memo.get(p) or self._piece(p) for p in pieces]))
+    def encode_batch(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        chunks = [_CHUNK.findall(text) for text in texts]
+        known = [list(map(self.memo.get, text)) for text in chunks]
+        new = self._new_ids({c for text, ids in zip(chunks, known, strict=True) for c, i in zip(text, ids, strict=True) if i is None})
+        return [b"".join([i or new[c] for c, i in zip(text, ids, strict=True)]) for text, ids in zip(chunks, known, strict=True)]
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        known, chunk = self.memo.get, self._chunk
-        return b"".join([known(c) or chunk(c) for c in _CHUNK.findall(text)])
+        return self.encode_batch([text])[0]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.words.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
+    def decode_batch(self, ids: list[bytes]) -> list[bytes]:
+        return [self.decode(i) for i in ids]
+
 
 @lru_cache(maxsize=2)
 def load_ranks(path: str, pattern: str = SPLIT_PATTERN) -> ByteBPE:
@@ -148,8 +192,8 @@ def load_ranks(path: str, pattern: str = SPLIT_PATTERN) -> ByteBPE:
         return ByteBPE({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}, pattern)
 
 
-def _with_column(df: DataFrame, source: str, name: str, work: Callable[[], Callable]) -> DataFrame:
-    """``df`` with binary column ``name``: ``work()`` applied to each value of ``source``, null for null."""
+def _with_column(df: DataFrame, source: str, name: str, work: Callable[[], Callable[[list], list[bytes]]]) -> DataFrame:
+    """``df`` with binary column ``name``: ``work()`` applied to slices of ``source``, null for null."""
     if name == source:
         raise ValueError("the new column needs a name of its own")
     df = df.drop(name)
@@ -157,8 +201,12 @@ def _with_column(df: DataFrame, source: str, name: str, work: Callable[[], Calla
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = work()
         for batch in batches:
-            values = pa.array([None if v is None else apply(v) for v in batch.column(source).to_pylist()], pa.large_binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, values.cast(pa.binary())], [*batch.schema.names, name])
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                values = part.column(source).to_pylist()
+                made = iter(apply([v for v in values if v is not None]))
+                column = pa.array([None if v is None else next(made) for v in values], pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, name])
 
     return df.mapInArrow(run, schema_with(df, **{name: T.BinaryType()}))
 
@@ -170,9 +218,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
     null text null ids; repeated rows repeat; an empty table stays empty; a column
     named like the new one is replaced.  ``ranks_path`` must be readable on every worker.
     """
-    return _with_column(docs, text, ids, lambda: load_ranks(ranks_path, pattern).encode)
+    return _with_column(docs, text, ids, lambda: load_ranks(ranks_path, pattern).encode_batch)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``encoded`` with column ``decoded``: the bytes that the ids stand for, null for null ids."""
-    return _with_column(encoded, ids, decoded, lambda: load_ranks(ranks_path).decode)
+    return _with_column(encoded, ids, decoded, lambda: load_ranks(ranks_path).decode_batch)

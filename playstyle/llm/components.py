@@ -1,0 +1,43 @@
+"""Connected components of a graph given as pairs of ids."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _least(edges: DataFrame) -> DataFrame:
+    """(a, b, least) with ``least`` the smallest of ``a`` and all its partners ``b``."""
+    return edges.withColumn("least", F.least("a", F.min("b").over(Window.partitionBy("a"))))
+
+
+def _pairs(a: Column, b: Column) -> Column:
+    return F.struct(a.alias("a"), b.alias("b"))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(id, component) for every id in ``edges`` (a, b); ``component`` is the smallest id that links reach.
+
+    Alternates two steps until nothing changes: each id hands its larger partners to
+    its smallest one, then its smaller partners.  Every component turns into a star
+    around its smallest id in a number of rounds that grows with the logarithm of its
+    size.  Edges are never multiplied, rows are two ids wide, and each round is
+    checkpointed, so lost executors cost one round at most.
+
+    Null ids and edges from an id to itself are ignored; repeated edges count once;
+    without edges there are no rows.
+    """
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = edges.filter("a > b").distinct().checkpoint()
+    seen = None
+    while True:
+        both = edges.select(F.explode(F.array(_pairs(F.col("a"), F.col("b")), _pairs(F.col("b"), F.col("a")))).alias("e")).select("e.*")
+        large = _least(both).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        small = _least(large).select(F.explode(F.array(_pairs(F.col("a"), F.col("least")), _pairs(F.col("b"), F.col("least")))).alias("e"))
+        edges = small.select("e.*").filter("a > b").distinct().checkpoint()
+        state = edges.select(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    centres = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(centres)

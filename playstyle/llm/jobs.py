@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstyle.llm import bpe, mixing, neighbours, pages, quality, secrets, shards
+from playstyle.llm import bpe, jaccard, lm, mixing, neighbours, pages, quality, secrets, shards
 from playstyle.session import run_dir
 
 
@@ -82,3 +82,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = pages.extract_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose word 5-grams overlap by 80 % or more."""
+    return jaccard.link_documents(table(spark, data_dir, "documents"))
+
+
+def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document is like the texts labelled as good than like the whole corpus."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    good = table(spark, data_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
+    return lm.score_documents(docs, docs.join(good, "doc_id", "left_semi")).drop("text")
