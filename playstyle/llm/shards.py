@@ -13,6 +13,7 @@ documents fetches the tables and then only those documents' frames.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -103,22 +104,47 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on each core; threads of the library's own would only wait for one.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Two generations: what is still in use moves from the old one to the new one.
         self.memo: dict[str, bytes] = {}
+        self.old_memo: dict[str, bytes] = {}
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        """(stem, mark) with the ids of ``word`` in a row, so that few stems have to be encoded.
+
+        A mark after letters and digits is a token of its own (save for the one letter
+        that leaves an accent behind in lower case), and the tokenizer ignores the case
+        of ASCII letters.
+        """
+        stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalnum() and "İ" not in word else (word, "")
+        return stem.lower() if stem.isascii() else stem, mark
+
+    def _new_ids(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words that the younger memo lacks; short ones are remembered."""
+        young, old = self.memo, self.old_memo
+        ids = {w: old[w] for w in words if w in old}
+        parts = {w: self._parts(w) for w in words if w not in ids}
+        stems = {x: young.get(x, old.get(x)) for pair in parts.values() for x in pair}
+        new = [x for x, known in stems.items() if known is None]
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        stems.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(new, coded, strict=True))
+        ids.update((w, stems[stem] + stems[mark]) for w, (stem, mark) in parts.items())
+        if len(young) >= self.memo_entries // 2:
+            self.old_memo, self.memo = young, {}
+        self.memo.update((w, i) for found in (stems, ids) for w, i in found.items() if len(w) <= self.memo_chars)
+        return ids
 
     def encode_batch(self, texts: list[str], end: int) -> list[bytes]:
         """Ids of each text, then ``end``, as little-endian unsigned 32-bit integers."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.memo) >= self.memo_entries:
-            self.memo = {}
-        new = list({w for text in words for w in text if w not in self.memo})
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, coded, strict=True)}
-        known = self.memo
-        known.update((w, ids) for w, ids in fresh.items() if len(w) <= self.memo_chars)
+        known = [list(map(self.memo.get, text)) for text in words]
+        new = self._new_ids({w for text, ids in zip(words, known, strict=True) for w, i in zip(text, ids, strict=True) if i is None})
         last = struct.pack("<I", end)
-        return [b"".join([known[w] if w in known else fresh[w] for w in text]) + last for text in words]
+        return [b"".join([new[w] if i is None else i for w, i in zip(text, ids, strict=True)]) + last for text, ids in zip(words, known, strict=True)]
 
 
 @lru_cache(maxsize=2)
