@@ -35,10 +35,9 @@ CENTRES_SCHEMA = StructType(
 )
 
 
-# Points per partition when the caller does not fix the layout.  k-means makes
-# one pass over the points per iteration, so small inputs run fastest in few
-# partitions and large ones spread over as many as their size asks for.
-POINTS_PER_PARTITION = 200_000
+# Partitions of the points when the caller does not choose.  A fixed number keeps a
+# fit's solution independent of how many points there are; raise it for a cluster.
+PARTITIONS = 8
 
 
 def prepare_points(
@@ -48,34 +47,24 @@ def prepare_points(
 
     k-means|| samples per partition, so the same points in another layout can
     give another (equally valid) solution.  Fixing the partition count and the
-    order inside partitions makes a fit repeatable for tests and reruns.  By
-    default the count follows the number of points.  The array column is kept
-    for scoring.  Release the result with ``unpersist()``.
+    order inside partitions makes a fit repeatable for tests and reruns.  The
+    array column is kept for scoring.  Release the result with ``unpersist()``.
     """
     keep = [order_by] if order_by else []
     df = points.select(*keep, F.col(features).alias("features"), array_to_vector(F.col(features)).alias("_v"))
-    counted = None
-    if partitions is None:
-        # Count from a cached copy so that sizing the layout does not compute the points twice.
-        counted = df.persist(StorageLevel.MEMORY_AND_DISK)
-        partitions = max(1, -(-counted.count() // POINTS_PER_PARTITION))
-        df = counted
+    partitions = partitions or PARTITIONS
     df = df.repartition(partitions, order_by) if order_by else df.repartition(partitions)
     if order_by:
         df = df.sortWithinPartitions(order_by, "features")
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if counted is not None:
-        df.count()
-        counted.unpersist()
-    return df
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def kmeans_estimator(k: int = 4, seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> KMeans:
+def kmeans_estimator(k: int = 4, seed: int = 1, max_iter: int = 200, tol: float = 1e-6) -> KMeans:
     """Euclidean k-means with the job's defaults (only k and the seed are chosen)."""
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_v", predictionCol="_p")
 
 
-def fit_prepared(prepared: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20) -> KMeansModel:
+def fit_prepared(prepared: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 200) -> KMeansModel:
     """Fit k-means on points from :func:`prepare_points`; empty input is an error."""
     if prepared.isEmpty():
         raise ValueError("k-means needs at least one point; the input is empty")
@@ -89,7 +78,7 @@ def kmeans_fit(
     features: str = "features",
     partitions: int | None = None,
     order_by: str | None = "sid",
-    max_iter: int = 20,
+    max_iter: int = 200,
 ) -> KMeansModel:
     """Fit k-means on an array<double> column; empty input is an error."""
     df = prepare_points(points, features, partitions, order_by)
@@ -106,7 +95,7 @@ def pipeline_fit(
     features: str = "features",
     partitions: int | None = None,
     order_by: str | None = "sid",
-    max_iter: int = 20,
+    max_iter: int = 200,
 ) -> PipelineModel:
     """Fit a storable pipeline whose only stage is k-means."""
     df = prepare_points(points, features, partitions, order_by)
@@ -125,7 +114,7 @@ def fit_with_sizes(
     features: str = "features",
     partitions: int | None = None,
     order_by: str | None = "sid",
-    max_iter: int = 20,
+    max_iter: int = 200,
     storable: bool = False,
 ):
     """Fit k-means and count the points nearest each centre, building the points once.

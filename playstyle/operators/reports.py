@@ -100,7 +100,7 @@ def snapshot_coverage(docs: DataFrame, max_rank: int = C.MAX_RANK) -> DataFrame:
     )
 
 
-def approx_distinct_players_per_snapshot(docs: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_players_per_snapshot(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per stored crawl id: approximate distinct players (HyperLogLog++) and exact documents."""
     return docs.groupBy("updateAt").agg(
         F.approx_count_distinct("sid", rsd).cast("bigint").alias("players"),

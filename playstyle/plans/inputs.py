@@ -42,12 +42,11 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_version(df: DataFrame) -> str:
-    """A fingerprint of the files behind a scan.
-
-    Spark writes every new part file under a new name, so a rewritten or
-    appended table changes the fingerprint; a file edited in place does not.
-    """
-    return hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()[:16]
+    """A fingerprint of the files behind a scan: their names, sizes and modification times."""
+    file = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = df.select(F.xxhash64(*file).alias("file")).distinct()
+    n, total = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(f"{n}:{total}".encode()).hexdigest()[:16]
 
 
 def cohort_games(spark, data_dir, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK) -> DataFrame:

@@ -267,7 +267,8 @@ def cluster_point_series(
     points = points_by_cluster(assigned.withColumnRenamed("cluster", "prediction"), clusters)
     out_path = out_path or run_dir(spark, "cluster_points")
     points.write.mode("overwrite").partitionBy("prediction").parquet(out_path)
-    return spark.read.parquet(out_path).select("prediction", "sid", "x", "y", "z")
+    # The schema is declared, since a folder without rows does not tell it.
+    return spark.read.schema(points.schema).parquet(out_path).select("prediction", "sid", "x", "y", "z")
 
 
 def points_by_cluster(assignments: DataFrame, clusters=None, features: str = "features") -> DataFrame:

@@ -73,9 +73,9 @@ def model_load_or_fit(
     partitions: int | None = None,
 ) -> DataFrame:
     """Centres (with sizes) of the stored model when it matches the features and k, else of a new fit."""
-    base = run_dir(spark, "model_load_or_fit") if path is None or features_path is None else None
-    path = path or f"{base}/model"
-    features_path = features_path or f"{base}/features"
+    path = path or run_dir(spark, "model_load_or_fit")
+    # Beside the model, so that a second call with the same path finds both.
+    features_path = features_path or f"{path.rstrip('/')}_features"
     params = feature_params(spark, data_dir, C.SNAPSHOT, C.MAX_RANK, "drop", source_version)
     table, manifest = ST.features_read_or_build(spark, features_path, params, lambda: build_points(spark, data_dir))
     centres, _ = ST.model_load_or_fit(spark, path, table, manifest, k, seed, partitions)
@@ -146,7 +146,7 @@ def inspect_clusters(
     points = M.points_by_cluster(ST.scan_assignments(spark, assignments_path), clusters)
     out_path = out_path or f"{assignments_path}_points"
     ST.write_points_by_cluster(points, out_path)
-    return spark.read.parquet(out_path).select(
+    return spark.read.schema(points.schema).parquet(out_path).select(
         F.col("prediction").cast("int").alias("prediction"), "sid", "x", "y", "z"
     )
 

@@ -25,21 +25,26 @@ TOTALS_COLUMNS = ("sid", "kill_sum", "death_sum", "assist_sum", "wards_sum", "ra
 FEATURE_COLUMNS = ("updateAt", "sid", "n_games", "kda", "avg_wards", "avg_cs_per_min")
 
 
+#: Input of a micro-batch in bytes: enough to occupy a cluster, little enough to redo after a failure.
+BATCH_BYTES = 64 << 30
+
+
 def stream_path(data_dir: str, name: str) -> str:
-    """Glob matching table ``name`` whether it is one Parquet file or a folder of them.
+    """Glob matching exactly the table ``name``, whether it is one Parquet file or a folder of them.
 
     The file stream source lists the matches and, for a folder, the files inside;
     a glob also spares it from treating a single file as a folder.
     """
-    return table_path(data_dir, name) + "*"
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Parquet files under ``path`` (a folder or a glob) as a stream, oldest first,
-    at most ``max_files_per_trigger`` files per micro-batch, with a declared schema."""
+    about ``max_bytes_per_trigger`` per micro-batch, with a declared schema."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("latestFirst", "false")
         .parquet(path)
     )
@@ -63,12 +68,13 @@ def stream_export_ingest(
     out_dir: str | None = None,
     checkpoint_dir: str | None = None,
     source: str | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> DataFrame:
     """Ingest export lines as they arrive: parsed documents appended to a table,
     rejected lines to a quarantine, each line once across restarts.  Returns the
     documents table."""
     out, ckpt = _dirs(spark, "stream_export_ingest", out_dir, checkpoint_dir)
-    lines = file_stream(spark, source or stream_path(data_dir, "doc_exports"), S.EXPORT_LINES)
+    lines = file_stream(spark, source or stream_path(data_dir, "doc_exports"), S.EXPORT_LINES, max_bytes_per_trigger)
     _run(J.start_export_ingest(lines, out, ckpt))
     return export_documents(spark, out)
 
@@ -89,13 +95,14 @@ def stream_cohort_totals(
     out_dir: str | None = None,
     checkpoint_dir: str | None = None,
     source: str | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
     update_at: int = C.SNAPSHOT,
     max_rank: int = C.MAX_RANK,
 ) -> DataFrame:
     """Keep the cohort's per-player totals while documents arrive; returns the
     current totals (one row per player)."""
     out, ckpt = _dirs(spark, "stream_cohort_totals", out_dir, checkpoint_dir)
-    docs = file_stream(spark, source or stream_path(data_dir, "player_docs"), S.DOCUMENT)
+    docs = file_stream(spark, source or stream_path(data_dir, "player_docs"), S.DOCUMENT, max_bytes_per_trigger)
     _run(J.start_cohort_totals(docs, out, ckpt, update_at, max_rank))
     return cohort_totals_table(spark, out)
 
@@ -114,13 +121,14 @@ def stream_snapshot_features(
     out_dir: str | None = None,
     checkpoint_dir: str | None = None,
     source: str | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
     max_rank: int = C.MAX_RANK,
 ) -> DataFrame:
     """Keep kda3 features per (crawl, player) while documents arrive, late ones
     included; returns the current feature table."""
     out, ckpt = _dirs(spark, "stream_snapshot_features", out_dir, checkpoint_dir)
     schema = S.document_schema(S.MEASURE_FIELDS)
-    docs = file_stream(spark, source or stream_path(data_dir, "player_docs"), schema)
+    docs = file_stream(spark, source or stream_path(data_dir, "player_docs"), schema, max_bytes_per_trigger)
     _run(J.start_snapshot_features(docs, out, ckpt, max_rank))
     return snapshot_features_table(spark, out)
 

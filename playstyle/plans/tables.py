@@ -14,6 +14,7 @@ from playstyle.operators import cohort as C
 from playstyle.operators import features as FT
 from playstyle.operators import reports as R
 from playstyle.plans import inputs as I
+from playstyle.session import run_dir
 
 
 def scan_player_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +54,19 @@ def cs_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cs_per_minute(I.cohort_games(spark, data_dir))
 
 
-def typed_game_rows(spark: SparkSession, data_dir: str, on_invalid: str = "drop") -> DataFrame:
+def typed_game_rows(
+    spark: SparkSession, data_dir: str, on_invalid: str = "drop", quarantine_path: str | None = None
+) -> DataFrame:
+    """Valid cohort games; the others are written to ``quarantine_path`` (by default a fresh folder) or fail the run."""
+    if on_invalid == "drop":
+        invalid_game_report(spark, data_dir, quarantine_path)
     return C.typed_game_rows(I.cohort_games(spark, data_dir), on_invalid)
 
 
 def invalid_game_report(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Rejected cohort games with reasons; with a path they are also written there as the quarantine."""
+    """Rejected cohort games with reasons, written to ``quarantine_path`` (by default a fresh folder) and read back."""
     report = C.invalid_game_report(I.cohort_games(spark, data_dir))
-    if quarantine_path is None:
-        return report
+    quarantine_path = quarantine_path or run_dir(spark, "quarantine")
     report.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
 
@@ -109,7 +114,7 @@ def features_per_snapshot(spark: SparkSession, data_dir: str, max_rank=C.MAX_RAN
 
 
 def cohort_funnel(spark: SparkSession, data_dir: str, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK) -> DataFrame:
-    return R.cohort_funnel(I.documents(spark, data_dir), update_at, max_rank)
+    return R.cohort_funnel(I.documents(spark, data_dir, S.MEASURE_FIELDS), update_at, max_rank)
 
 
 def snapshot_coverage(spark: SparkSession, data_dir: str, max_rank=C.MAX_RANK) -> DataFrame:
@@ -127,15 +132,14 @@ def duplicate_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_game_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.repeated_game_entries(typed_game_rows(spark, data_dir))
+    return R.repeated_game_entries(C.typed_game_rows(I.cohort_games(spark, data_dir)))
 
 
 def document_validation_report(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
-    """Document defects; with a path the report is also written there, beside the documents."""
+    """Document defects, written to ``report_path`` (by default a fresh folder) and read back."""
     # A NULL entry is visible from any one leaf of the game struct; read only cs.
     report = R.document_validation_report(I.documents(spark, data_dir, game_fields=("cs",)))
-    if report_path is None:
-        return report
+    report_path = report_path or run_dir(spark, "validation")
     report.write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path)
 

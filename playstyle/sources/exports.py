@@ -109,13 +109,23 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     character of its JSON text, which is cheap for the small scalar values.
     """
     text = F.trim(F.col("line"), F.lit(" \t\r\n\f"))
-    parsed = lines.select("line_id", "export_file", text.alias("_text"), F.try_parse_json(text).alias("_v"))
+    # The line is parsed inside a list that ends with its length.  Text after the first
+    # object either breaks the list or moves the length to another place.
+    listed = F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]"))
+    parsed = lines.select("line_id", "export_file", text.alias("_text"), F.try_parse_json(listed).alias("_list"))
+    parsed = parsed.select(
+        "line_id",
+        "export_file",
+        "_text",
+        F.try_variant_get("_list", "$[0]", "variant").alias("_v"),
+        F.coalesce(F.try_variant_get("_list", "$[1]", "int") == F.length("_text"), F.lit(False)).alias("_whole"),
+    )
     doc = F.col("_v")
     fields = parsed.select(
         "line_id",
         "export_file",
         "_text",
-        (doc.isNotNull() & F.col("_text").startswith("{")).alias("_is_object"),
+        (F.col("_whole") & F.col("_text").startswith("{")).alias("_is_object"),
         *[_field(doc, name).alias(f"_{name}") for name in ("_id", "sid", "sname", "rank", "updateAt", "games")],
         F.try_variant_get(doc, '$["games"]', "array<variant>").alias("_items"),
     )
