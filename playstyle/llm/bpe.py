@@ -73,7 +73,9 @@ class ByteBPE:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
-        self.words = {i: b for b, i in ranks.items()}
+        self.words: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+        for word, i in ranks.items():
+            self.words[i] = word
         self.findall: Callable[[str], list[str]] = regex.compile(pattern).findall
         self.queue = RankQueue(max(ranks.values()) + 1)
         self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)])
