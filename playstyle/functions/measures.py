@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 RATE_TYPE = "decimal(12,2)"
 
 
+def crawl_seconds(update_at: Column) -> Column:
+    """A crawl's time in seconds; some crawls were stored in milliseconds."""
+    return F.when(update_at > 10**11, F.call_function("div", update_at, F.lit(1000))).otherwise(update_at)
+
+
 def cs_per_minute(cs: Column, length: Column) -> Column:
     """Creep score per minute, ``cs * 60 / length``, rounded half up to 2 places.
 

@@ -13,10 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Inlined literal vectors make the expression grow with their number; models
-# with more centres than this are not scored with literal expressions.
-MAX_LITERAL_VECTORS = 1024
-
 
 def element(arr: Column, i: int) -> Column:
     """Element ``i`` (0-based) of an array column."""
@@ -42,9 +38,13 @@ def squared_norm(arr: Column, dims: int) -> Column:
 
 def squared_distance(arr: Column, vec: Sequence[float]) -> Column:
     """Squared Euclidean distance from an array column to a literal vector."""
+    return _squared_distance(arr, [F.lit(float(v)) for v in vec])
+
+
+def _squared_distance(arr: Column, coordinates: Sequence[Column]) -> Column:
     out = None
-    for i, v in enumerate(vec):
-        diff = element(arr, i) - F.lit(float(v))
+    for i, v in enumerate(coordinates):
+        diff = element(arr, i) - v
         term = diff * diff
         out = term if out is None else out + term
     return out
@@ -53,17 +53,16 @@ def squared_distance(arr: Column, vec: Sequence[float]) -> Column:
 def nearest(arr: Column, centres: dict[int, Sequence[float]]) -> Column:
     """Struct ``(d2, cluster)`` of the nearest centre; ties go to the lowest cluster.
 
-    Structs order by their fields in turn, so ``least`` picks the smallest
-    squared distance and, among equal distances, the smallest cluster id.
+    The centres are one literal array, so the expression does not grow with their
+    number.  Structs order by their fields in turn, so ``array_min`` picks the
+    smallest squared distance and, among equal distances, the smallest cluster id.
     """
     if not centres:
         raise ValueError("a model needs at least one centre")
-    if len(centres) > MAX_LITERAL_VECTORS:
-        raise ValueError(f"at most {MAX_LITERAL_VECTORS} centres can be scored, got {len(centres)}")
-    candidates = [
-        F.struct(squared_distance(arr, vec).alias("d2"), F.lit(int(c)).alias("cluster"))
-        for c, vec in sorted(centres.items())
-    ]
-    if len(candidates) == 1:
-        return candidates[0]
-    return F.least(*candidates)
+    dims = len(next(iter(centres.values())))
+    model = F.array(*[F.struct(F.lit(int(c)).alias("cluster"), F.array(*[F.lit(float(x)) for x in v]).alias("centre")) for c, v in sorted(centres.items())])
+
+    def candidate(c: Column) -> Column:
+        return F.struct(_squared_distance(arr, [c["centre"][i] for i in range(dims)]).alias("d2"), c["cluster"].alias("cluster"))
+
+    return F.array_min(F.transform(model, candidate))

@@ -88,6 +88,12 @@ def kmeans_fit(
         df.unpersist()
 
 
+def scoring_features(pipeline: PipelineModel) -> PipelineModel:
+    """Give a fitted pipeline the column names of stored feature tables and assignments."""
+    pipeline.stages[-1].setFeaturesCol("features").setPredictionCol("prediction")
+    return pipeline
+
+
 def pipeline_fit(
     points: DataFrame,
     k: int = 4,
@@ -102,7 +108,7 @@ def pipeline_fit(
     try:
         if df.isEmpty():
             raise ValueError("k-means needs at least one point; the input is empty")
-        return Pipeline(stages=[kmeans_estimator(k, seed, max_iter)]).fit(df)
+        return scoring_features(Pipeline(stages=[kmeans_estimator(k, seed, max_iter)]).fit(df))
     finally:
         df.unpersist()
 
@@ -129,7 +135,7 @@ def fit_with_sizes(
         if df.isEmpty():
             raise ValueError("k-means needs at least one point; the input is empty")
         estimator = kmeans_estimator(k, seed, max_iter)
-        model = Pipeline(stages=[estimator]).fit(df) if storable else estimator.fit(df)
+        model = scoring_features(Pipeline(stages=[estimator]).fit(df)) if storable else estimator.fit(df)
         centres = centres_of(model)
         counted = cluster_sizes(assign_nearest(df.select("features"), centres, "features", "cluster")).collect()
     finally:
@@ -154,11 +160,8 @@ def centres_frame(spark: SparkSession, centres: dict[int, Sequence[float]]) -> D
 
 
 def collect_centres(rows: DataFrame) -> dict[int, list[float]]:
-    """Centres held as rows (cluster, centre) brought to the driver; bounded by the model size."""
-    limit = V.MAX_LITERAL_VECTORS + 1
-    got = rows.select("cluster", "centre").limit(limit).collect()
-    if len(got) >= limit:
-        raise ValueError(f"a model with more than {V.MAX_LITERAL_VECTORS} centres cannot be scored")
+    """Centres held as rows (cluster, centre) brought to the driver, one row per cluster of the model."""
+    got = rows.select("cluster", "centre").collect()
     out = {int(r["cluster"]): [float(x) for x in r["centre"]] for r in got}
     if len(out) != len(got):
         raise ValueError("a model holds two centres with the same cluster id")
@@ -208,10 +211,7 @@ def cluster_stats(
         aggs.append(F.sum(own.cast(EXACT_SUM_TYPE)).alias("cost"))
     else:
         aggs.append(F.lit(0.0).alias("cost"))
-    limit = V.MAX_LITERAL_VECTORS + 1
-    rows = assigned.groupBy(cluster).agg(*aggs).limit(limit).collect()
-    if len(rows) >= limit:
-        raise ValueError(f"more than {V.MAX_LITERAL_VECTORS} clusters")
+    rows = assigned.groupBy(cluster).agg(*aggs).collect()
     return ClusterStats(
         n={int(r[cluster]): int(r["n"]) for r in rows},
         sums={int(r[cluster]): [float(r[f"s{i}"]) for i in range(dims)] for r in rows},
@@ -271,6 +271,12 @@ def silhouette_value(
     return scored.agg(exact_mean(F.col("s"))).first()[0]
 
 
+def silhouette_literal(assigned: DataFrame, dims: int, features: str = "features", cluster: str = "cluster") -> Column:
+    """The mean silhouette of an assignment as a constant column ``silhouette``."""
+    stats = cluster_stats(assigned, dims, features, cluster)
+    return F.lit(silhouette_value(assigned, stats, dims, features, cluster)).cast("double").alias("silhouette")
+
+
 def silhouette_score(
     assigned: DataFrame, dims: int, features: str = "features", cluster: str = "cluster"
 ) -> DataFrame:

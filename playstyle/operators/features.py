@@ -42,6 +42,12 @@ def player_totals(measures: DataFrame, keys=("sid",)) -> DataFrame:
     return measures.groupBy(*keys).agg(*totals_aggregates())
 
 
+def add_totals(totals: DataFrame, keys=("sid",)) -> DataFrame:
+    """Totals of finer keys added up to totals per ``keys``."""
+    sums = [F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in TOTAL_COLUMNS]
+    return totals.groupBy(*keys).agg(*sums)
+
+
 def mean_rate(totals: DataFrame):
     """Mean of the rounded per-game rates, divided exactly in decimal, then as double."""
     return (F.col("rate_sum") / F.col("n_games").cast("decimal(20,0)")).cast("double")

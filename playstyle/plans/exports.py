@@ -37,6 +37,12 @@ def _parsed(spark: SparkSession, data_dir: str, out_dir: str, strict: bool = Fal
     return parsed
 
 
+def stored_documents(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The exports' accepted documents, written to ``out_dir`` with the rejected lines and read back."""
+    _parsed(spark, data_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/documents")
+
+
 def export_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line that cannot become a document, with its reason."""
     return X.rejected_lines(X.parse_export_lines(I.export_lines(spark, data_dir)))
@@ -51,8 +57,7 @@ def cohort_from_exports_features(
     ``out_dir/invalid_games``; ``out_dir`` defaults to a fresh folder in the shared one.
     """
     out_dir = out_dir or run_dir(spark, "exports")
-    _parsed(spark, data_dir, out_dir)
-    docs = spark.read.parquet(f"{out_dir}/documents")
+    docs = stored_documents(spark, data_dir, out_dir)
     C.invalid_game_report(C.cohort_games(docs, update_at, max_rank)).write.mode("overwrite").parquet(f"{out_dir}/invalid_games")
     totals = FT.cohort_totals(docs, update_at, max_rank)
     return FT.player_kda_features(totals, with_count=True)

@@ -11,6 +11,7 @@ from playstyle import schema as S
 from playstyle.operators import clustering as K
 from playstyle.operators import cohort as C
 from playstyle.operators import features as FT
+from playstyle.session import run_dir
 from playstyle.sources import tables as T
 
 
@@ -19,6 +20,17 @@ def documents(spark: SparkSession, data_dir: str, game_fields=S.GAME_FIELDS) ->
     return T.scan_player_documents(spark, T.table_path(data_dir, "player_docs"), game_fields=game_fields)
 
 
+def game_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(S.GAME_ROLE).parquet(T.table_path(data_dir, "game_roles"))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, so that what follows does not compute it again."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.read_probe_players(spark, T.table_path(data_dir, "probe_players"))
 
@@ -60,13 +72,12 @@ def cohort_totals(spark, data_dir, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK, on
 
 def kda3_points(spark, data_dir, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK) -> DataFrame:
     """(sid, features): cohort players with all three kda3 features, no probes."""
-    return FT.assemble_vector(FT.player_kda_features(cohort_totals(spark, data_dir, update_at, max_rank)))
+    return points_of_space(spark, data_dir, "kda3", update_at, max_rank)
 
 
 def mean5_points(spark, data_dir, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK) -> DataFrame:
     """(sid, features): cohort players' mean5 features packed in order."""
-    means = FT.player_mean_features(cohort_totals(spark, data_dir, update_at, max_rank))
-    return FT.assemble_vector(means, S.MEAN5)
+    return points_of_space(spark, data_dir, "mean5", update_at, max_rank)
 
 
 def kda3_with_probes(spark, data_dir, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK, on_invalid="drop") -> DataFrame:
@@ -75,14 +86,19 @@ def kda3_with_probes(spark, data_dir, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK,
     return FT.complete_points(FT.append_probe_rows(features, probes(spark, data_dir)))
 
 
-def points_of_space(spark, data_dir, space: str, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK) -> DataFrame:
+def points_of_totals(totals: DataFrame, space: str) -> DataFrame:
+    """(sid, features) of a feature space, from per-player totals."""
     if space == "kda3":
-        return kda3_points(spark, data_dir, update_at, max_rank)
+        return FT.assemble_vector(FT.player_kda_features(totals))
     if space == "mean5":
-        return mean5_points(spark, data_dir, update_at, max_rank)
+        return FT.assemble_vector(FT.player_mean_features(totals), S.MEAN5)
     raise ValueError(f"unknown feature space {space!r}")
 
 
+def points_of_space(spark, data_dir, space: str, update_at=C.SNAPSHOT, max_rank=C.MAX_RANK) -> DataFrame:
+    return points_of_totals(cohort_totals(spark, data_dir, update_at, max_rank), space)
+
+
 def saved_model(spark, data_dir, model_name: str) -> tuple[str, dict[int, list[float]]]:
     """(space, centres) of one model held as rows in saved_centres; unknown names are an error."""
     rows = saved_centres(spark, data_dir).filter(F.col("model_name") == model_name)

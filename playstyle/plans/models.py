@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from playstyle import schema as S
 from playstyle.functions import vectors as V
-from playstyle.functions.measures import exact_sum
+from playstyle.functions.measures import crawl_seconds, exact_sum
 from playstyle.operators import clustering as K
 from playstyle.operators import cohort as C
 from playstyle.operators import features as FT
@@ -57,7 +57,7 @@ def _dims_of(space: str) -> int:
 
 def silhouette_score(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     space, _ = I.saved_model(spark, data_dir, model_name)
-    return K.silhouette_score(assign_clusters(spark, data_dir, model_name), _dims_of(space))
+    return K.silhouette_score(I.stored(assign_clusters(spark, data_dir, model_name), "assigned"), _dims_of(space))
 
 
 def training_cost(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
@@ -76,7 +76,7 @@ def silhouette_per_player(spark: SparkSession, data_dir: str, model_name: str =
     """a, b and s of every point under a stored model."""
     space, _ = I.saved_model(spark, data_dir, model_name)
     dims = _dims_of(space)
-    assigned = assign_clusters(spark, data_dir, model_name)
+    assigned = I.stored(assign_clusters(spark, data_dir, model_name), "assigned")
     stats = K.cluster_stats(assigned, dims)
     return K.silhouette_columns(assigned, stats, dims).select("sid", "cluster", "a", "b", "s")
 
@@ -138,11 +138,13 @@ def clusters_per_crawl(
 
     One aggregation over all crawls builds the points (``features_per_snapshot``);
     the centres are literals in the labelling expression, so no join is needed.
+    ``updateAt`` is in seconds, also for crawls stored in milliseconds.
     """
     space, centres = I.saved_model(spark, data_dir, model_name)
     if space != "kda3":
         raise ValueError(f"model {model_name!r} is not a kda3 model")
-    per_crawl = FT.features_per_snapshot(I.documents(spark, data_dir, S.MEASURE_FIELDS), max_rank)
+    docs = I.documents(spark, data_dir, S.MEASURE_FIELDS).withColumn("updateAt", crawl_seconds(F.col("updateAt")))
+    per_crawl = FT.features_per_snapshot(docs, max_rank)
     points = FT.assemble_vector(per_crawl, keep=("updateAt", "sid"))
     return points.select("updateAt", "sid", V.nearest(F.col("features"), centres)["cluster"].alias("cluster"))
 
@@ -191,6 +193,22 @@ def player_style_history(
     )
 
 
+def scored_points(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = DEFAULT_MODEL,
+    update_at: int = C.SNAPSHOT,
+    max_rank: int = C.MAX_RANK,
+) -> DataFrame:
+    """(sid, features, prediction) of the cohort's kda3 points and the probes under a stored model."""
+    space, centres = I.saved_model(spark, data_dir, model_name)
+    if space != "kda3":
+        raise ValueError(f"model {model_name!r} is of space {space!r}, not kda3")
+    points = I.kda3_with_probes(spark, data_dir, update_at, max_rank)
+    packed = points.select("sid", F.array(*[F.col(c) for c in S.KDA3]).alias("features"))
+    return K.assign_nearest(packed, centres, out="prediction")
+
+
 def score_with_saved_model(
     spark: SparkSession,
     data_dir: str,
@@ -206,33 +224,20 @@ def score_with_saved_model(
     earlier output, and the result is read back from there, so the silhouette
     pass does not recompute the features.
     """
-    space, centres = I.saved_model(spark, data_dir, model_name)
-    if space != "kda3":
-        raise ValueError(f"model {model_name!r} is of space {space!r}, not kda3")
-    points = I.kda3_with_probes(spark, data_dir, update_at, max_rank)
-    packed = points.withColumn("features", F.array(*[F.col(c) for c in S.KDA3]))
-    assigned = K.assign_nearest(packed, centres)
     out_path = out_path or run_dir(spark, "scored")
-    assigned.select("sid", "features", F.col("cluster").alias("prediction")).write.mode("overwrite").parquet(
-        out_path
-    )
-    assigned = spark.read.parquet(out_path).select(
+    scored_points(spark, data_dir, model_name, update_at, max_rank).write.mode("overwrite").parquet(out_path)
+    assigned = spark.read.parquet(out_path)
+    return assigned.select(
         "sid",
         *[F.col("features")[i].alias(c) for i, c in enumerate(S.KDA3)],
-        "features",
         F.col("prediction").alias("cluster"),
+        K.silhouette_literal(assigned, 3, cluster="prediction"),
     )
-    stats = K.cluster_stats(assigned, 3)
-    sil = K.silhouette_value(assigned, stats, 3)
-    return assigned.select("sid", *S.KDA3, "cluster", F.lit(sil).cast("double").alias("silhouette"))
 
 
 def project_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored points reduced to (sid, features, prediction)."""
-    scored = score_with_saved_model(spark, data_dir)
-    return scored.select(
-        "sid", F.array(*[F.col(c) for c in S.KDA3]).alias("features"), F.col("cluster").alias("prediction")
-    )
+    return scored_points(spark, data_dir)
 
 
 def format_assignment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,9 +247,10 @@ def format_assignment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """(space, k, silhouette, cost) of every model held in saved_centres, space = model name."""
     rows = []
+    totals = I.stored(I.cohort_totals(spark, data_dir), "totals")
     for name in I.saved_model_names(spark, data_dir):
         space, centres = I.saved_model(spark, data_dir, name)
-        score = K.score_assignment(I.points_of_space(spark, data_dir, space), centres, _dims_of(space))
+        score = K.score_assignment(I.points_of_totals(totals, space), centres, _dims_of(space))
         rows.append((name, len(centres), score.silhouette, score.cost))
     return spark.createDataFrame(rows, "space string, k int, silhouette double, cost double")
 
@@ -308,10 +314,6 @@ def probe_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# Probe points are hand-written; their coordinates are inlined into one expression.
-MAX_PROBES = 1024
-
-
 def probe_nearest_players(spark: SparkSession, data_dir: str, n: int = 10, salt_buckets: int = 64) -> DataFrame:
     """The ``n`` cohort players nearest to each complete probe point.
 
@@ -319,17 +321,15 @@ def probe_nearest_players(spark: SparkSession, data_dir: str, n: int = 10, salt_
     ranking inside (probe, salt) groups, with the salt a hash of the player id,
     keeps at most ``n`` candidates per group, so the final ranking per probe
     sees at most ``n × salt_buckets`` rows however many players there are.
-    Ties in distance go to the smaller sid.
+    Ties in distance go to the smaller sid.  Probe points are written by hand, so
+    they fit into the expression as literals.
     """
     probe_rows = (
         I.probes(spark, data_dir)
         .filter(F.col("kda").isNotNull() & F.col("avg_wards").isNotNull() & F.col("avg_cs_per_min").isNotNull())
         .select("probe_id", *S.KDA3)
-        .limit(MAX_PROBES + 1)
         .collect()
     )
-    if len(probe_rows) > MAX_PROBES:
-        raise ValueError(f"at most {MAX_PROBES} probe points are supported")
     if not probe_rows:
         return spark.createDataFrame([], "probe_id bigint, pos int, sid string, distance double")
     arr = F.col("features")
@@ -352,19 +352,21 @@ def probe_nearest_players(spark: SparkSession, data_dir: str, n: int = 10, salt_
     return ranked.filter(F.col("pos") <= n).select("probe_id", F.col("pos").cast("int"), "sid", "distance")
 
 
-def pca_components(spark: SparkSession, data_dir: str, dims: int = 3) -> P.Components:
-    return P.pca_fit(I.mean5_points(spark, data_dir).select(*[F.col("features")[i].alias(c) for i, c in enumerate(S.MEAN5)]), S.MEAN5, dims)
+def pca_components(points: DataFrame, dims: int = 3) -> P.Components:
+    """Principal components of stored mean5 points."""
+    return P.pca_fit(points.select(*[F.col("features")[i].alias(c) for i, c in enumerate(S.MEAN5)]), S.MEAN5, dims)
 
 
 def pca_fit(spark: SparkSession, data_dir: str, dims: int = 3) -> DataFrame:
     """Principal components of the unscaled mean5 features with their variance shares."""
-    return P.components_frame(spark, pca_components(spark, data_dir, dims), PCA_NAMES)
+    points = I.stored(I.mean5_points(spark, data_dir), "mean5")
+    return P.components_frame(spark, pca_components(points, dims), PCA_NAMES)
 
 
 def pca_project(spark: SparkSession, data_dir: str, dims: int = 3) -> DataFrame:
     """Uncentred projections pc1..pc{dims} of every player's mean5 features."""
-    comps = pca_components(spark, data_dir, dims)
-    return P.pca_project(I.mean5_points(spark, data_dir), comps)
+    points = I.stored(I.mean5_points(spark, data_dir), "mean5")
+    return P.pca_project(points, pca_components(points, dims))
 
 
 def kmeans_on_pca3(
@@ -415,9 +417,9 @@ def sweep_k(spark: SparkSession, data_dir: str, ks=SWEEP_KS, seed: int = 1, part
     return spark.createDataFrame(rows, "k int, silhouette double, cost double")
 
 
-def _pca_points(spark, data_dir, dims_list):
-    comps = pca_components(spark, data_dir, max(dims_list))
-    projected = P.pca_project(I.mean5_points(spark, data_dir), comps)
+def _pca_points(totals, dims_list):
+    points = I.points_of_totals(totals, "mean5")
+    projected = P.pca_project(points, pca_components(points, max(dims_list)))
     return {d: projected.select("sid", F.array(*[f"pc{i + 1}" for i in range(d)]).alias("features")) for d in dims_list}
 
 
@@ -425,7 +427,8 @@ def sweep_pca_k(
     spark: SparkSession, data_dir: str, dims=PCA_DIMS, ks=SWEEP_KS, seed: int = 1, partitions: int | None = None
 ) -> DataFrame:
     """Silhouette and cost for each k on each projection width of mean5 (one PCA fit)."""
-    spaces = {d: (points, d) for d, points in _pca_points(spark, data_dir, dims).items()}
+    totals = I.stored(I.cohort_totals(spark, data_dir), "totals")
+    spaces = {d: (points, d) for d, points in _pca_points(totals, dims).items()}
     rows = sweep_spaces(spaces, ks, seed, partitions)
     return spark.createDataFrame(rows, "dims int, k int, silhouette double, cost double")
 
@@ -434,8 +437,9 @@ def compare_feature_spaces(
     spark: SparkSession, data_dir: str, ks=SWEEP_KS, seed: int = 1, partitions: int | None = None
 ) -> DataFrame:
     """The comparison job: sweeps on pca1, pca2, pca3 and kda3, as (space, k, silhouette, cost)."""
-    spaces = {f"pca{d}": (points, d) for d, points in _pca_points(spark, data_dir, PCA_DIMS).items()}
-    spaces["kda3"] = (I.kda3_points(spark, data_dir), 3)
+    totals = I.stored(I.cohort_totals(spark, data_dir), "totals")
+    spaces = {f"pca{d}": (points, d) for d, points in _pca_points(totals, PCA_DIMS).items()}
+    spaces["kda3"] = (I.points_of_totals(totals, "kda3"), 3)
     rows = sweep_spaces(spaces, ks, seed, partitions)
     return spark.createDataFrame(rows, "space string, k int, silhouette double, cost double")
 
@@ -452,8 +456,9 @@ def feature_scaling_comparison(
     ``standard``; each metric is measured in the space that was clustered.
     """
     spaces = {}
-    for space, points in (("kda3", I.kda3_points(spark, data_dir)), ("mean5", I.mean5_points(spark, data_dir))):
-        dims = _dims_of(space)
+    totals = I.stored(I.cohort_totals(spark, data_dir), "totals")
+    for space in ("kda3", "mean5"):
+        points, dims = I.points_of_totals(totals, space), _dims_of(space)
         spaces[(space, "none")] = (points, dims)
         spaces[(space, "standard")] = (P.standardise(points, dims), dims)
     rows = [(space, scaling, k, sil, cost) for (space, scaling), k, sil, cost in sweep_spaces(spaces, ks, seed, partitions)]

@@ -1,7 +1,8 @@
 -- Per crawl, ranked players with a complete kda3 point in each cluster of stored model kda3_k4
 -- (nearest centre, ties to the lowest cluster), with their share of the crawl.
 WITH ranked AS (
-  SELECT updateAt, sid, games FROM player_docs
+  SELECT CASE WHEN updateAt > 100000000000 THEN updateAt // 1000 ELSE updateAt END AS updateAt, sid, games
+  FROM player_docs
   WHERE games IS NOT NULL AND rank IS NOT NULL AND rank <= 300
 ), flat AS (SELECT updateAt, sid, unnest(games) AS g FROM ranked),
 games AS (

@@ -84,6 +84,16 @@ EXPORT_LINES = StructType(
 )
 
 
+GAME_ROLE = StructType(
+    [
+        StructField("role_id", LongType(), True),
+        StructField("gid", StringType(), True),
+        StructField("sid", StringType(), True),
+        StructField("role", StringType(), True),
+    ]
+)
+
+
 def _fields(*pairs) -> StructType:
     return StructType([StructField(name, typ, True) for name, typ in pairs])
 

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("player_docs", "doc_exports", "probe_players", "saved_centres")
+TABLES = ("player_docs", "doc_exports", "probe_players", "saved_centres", "game_roles")
 
 
 def data_root() -> str:
