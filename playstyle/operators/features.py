@@ -137,14 +137,17 @@ def cohort_kda_features(
     return player_kda_features(cohort_totals(docs, update_at, max_rank, on_invalid))
 
 
+def totals_per_snapshot(docs: DataFrame, max_rank: int = C.MAX_RANK) -> DataFrame:
+    """Totals per (crawl, player) of the valid games of ranked documents."""
+    ranked = docs.filter(C.has_games_predicate() & C.max_rank_predicate(max_rank))
+    games = ranked.select("updateAt", "sid", "sname", "rank", F.inline("games"))
+    return player_totals(C.valid_game_measures(games, keys=("updateAt", "sid")), keys=("updateAt", "sid"))
+
+
 def features_per_snapshot(docs: DataFrame, max_rank: int = C.MAX_RANK) -> DataFrame:
     """kda3 features per (crawl, player) over every crawl at once.
 
     The crawl filter is dropped and ``updateAt`` joins the key; one aggregation
     serves all crawls instead of one job per crawl.
     """
-    ranked = docs.filter(C.has_games_predicate() & C.max_rank_predicate(max_rank))
-    games = ranked.select("updateAt", "sid", "sname", "rank", F.inline("games"))
-    measures = C.valid_game_measures(games, keys=("updateAt", "sid"))
-    totals = player_totals(measures, keys=("updateAt", "sid"))
-    return player_kda_features(totals, keys=("updateAt", "sid"), with_count=True)
+    return player_kda_features(totals_per_snapshot(docs, max_rank), keys=("updateAt", "sid"), with_count=True)

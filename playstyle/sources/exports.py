@@ -3,7 +3,7 @@
 Each line is parsed once into Spark's VARIANT type (``try_parse_json``), which
 keeps the parse inside the JVM and gives typed access to every field by path.
 Extended-JSON number wrappers (``{"$numberInt": "12"}``, ``{"$numberLong":
-"1570936560"}``) and quoted integers are unwrapped with expressions, and every
+"1570936560"}``) and quoted ranks are unwrapped with expressions, and every
 line is classified as accepted or rejected with a reason in the same pass.
 """
 
@@ -34,8 +34,8 @@ def _is_missing(x: Column) -> Column:
     return x.isNull() | F.coalesce(F.is_variant_null(x), F.lit(False))
 
 
-def _number(x: Column, target: str, t: Column | None = None) -> tuple[Column, Column]:
-    """(value, ok) of a numeric field: a JSON integer, a quoted integer or a wrapper.
+def _number(x: Column, target: str, t: Column | None = None, may_be_quoted: bool = False) -> tuple[Column, Column]:
+    """(value, ok) of a numeric field: a JSON integer, a wrapper or, where allowed, a quoted integer.
 
     ``ok`` is false when the field is present, not null and none of the accepted
     forms yields a ``target`` value (text, a fraction, an out-of-range value).
@@ -43,7 +43,7 @@ def _number(x: Column, target: str, t: Column | None = None) -> tuple[Column, Co
     """
     t = _json(x) if t is None else t
     direct = F.when(t.rlike("^-?[0-9]+$"), t.try_cast(target))
-    quoted = F.when(t.startswith('"'), F.try_variant_get(x, "$", "string").try_cast(target))
+    quoted = F.when(t.startswith('"') & F.lit(may_be_quoted), F.try_variant_get(x, "$", "string").try_cast(target))
     wrapped = None
     for w in NUMBER_WRAPPERS:
         text = F.try_variant_get(x, f'$["{w}"]', "string").try_cast(target)
@@ -134,7 +134,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     oid, oid_ok = _oid(F.col("__id"))
     sid, sid_ok = _string(F.col("_sid"))
     sname, sname_ok = _string(F.col("_sname"))
-    rank, rank_ok = _number(F.col("_rank"), "int")
+    rank, rank_ok = _number(F.col("_rank"), "int", may_be_quoted=True)
     update_at, upd_ok = _number(F.col("_updateAt"), "bigint")
     entries = F.col("_entries")
     games_missing = _is_missing(F.col("_games"))

@@ -22,7 +22,6 @@ counts in its own crawl.  State grows with the number of distinct keys
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playstyle.operators import cohort as C
@@ -31,7 +30,8 @@ from playstyle.sources import exports as X
 from playstyle.streaming import sinks as SK
 
 
-def _start(df: DataFrame, writer, checkpoint: str, mode: str, name: str, available_now: bool) -> StreamingQuery:
+def _start(df: DataFrame, writer, table: str, checkpoint: str, mode: str, name: str, available_now: bool) -> StreamingQuery:
+    SK.refuse_other_batches(df.sparkSession, table, checkpoint)
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
     w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -51,7 +51,7 @@ def start_export_ingest(
             "quarantine": (f"{out_dir}/quarantine", X.rejected_lines),
         }
     )
-    return _start(parsed, writer, f"{checkpoint_dir}/ingest", "append", "export_ingest", available_now)
+    return _start(parsed, writer, f"{out_dir}/documents", f"{checkpoint_dir}/ingest", "append", "export_ingest", available_now)
 
 
 def start_cohort_totals(
@@ -68,20 +68,13 @@ def start_cohort_totals(
     totals = FT.player_totals(C.valid_game_measures(games))
     rejected = C.invalid_game_report(games)
     return [
-        _start(totals, SK.batch_writer(f"{out_dir}/totals"), f"{checkpoint_dir}/totals", "update",
+        _start(totals, SK.batch_writer(f"{out_dir}/totals"), f"{out_dir}/totals", f"{checkpoint_dir}/totals", "update",
                "cohort_totals", available_now),
-        _start(rejected, SK.batch_writer(f"{out_dir}/quarantine"), f"{checkpoint_dir}/quarantine", "append",
+        _start(rejected, SK.batch_writer(f"{out_dir}/quarantine"), f"{out_dir}/quarantine", f"{checkpoint_dir}/quarantine", "append",
                "cohort_quarantine", available_now),
     ]
 
 
-def snapshot_sums(docs: DataFrame, max_rank: int = C.MAX_RANK) -> DataFrame:
-    """Exact sums per (crawl, player) of the valid games of ranked documents."""
-    ranked = docs.filter(C.has_games_predicate() & C.max_rank_predicate(max_rank))
-    games = ranked.select("updateAt", "sid", "sname", "rank", F.inline("games"))
-    return FT.player_totals(C.valid_game_measures(games, keys=("updateAt", "sid")), keys=("updateAt", "sid"))
-
-
 SNAPSHOT_KEYS = ("updateAt", "sid")
 SUM_COLUMNS = ("kill_sum", "death_sum", "assist_sum", "wards_sum", "rate_sum")
 
@@ -100,6 +93,6 @@ def start_snapshot_features(
     docs: DataFrame, out_dir: str, checkpoint_dir: str, max_rank: int = C.MAX_RANK, available_now: bool = True
 ) -> StreamingQuery:
     """Keep kda3 features and their exact sums per (crawl, player) in ``out_dir/features``."""
-    sums = snapshot_sums(docs, max_rank)
+    sums = FT.totals_per_snapshot(docs, max_rank)
     writer = SK.batch_writer(f"{out_dir}/features", features_beside_sums)
-    return _start(sums, writer, f"{checkpoint_dir}/features", "update", "snapshot_features", available_now)
+    return _start(sums, writer, f"{out_dir}/features", f"{checkpoint_dir}/features", "update", "snapshot_features", available_now)

@@ -38,6 +38,26 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return False
+    return True
+
+
+def refuse_other_batches(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Fail when the table at ``path`` holds batches but its stream would start anew.
+
+    A new stream counts its batches from 0 and would replace some of the earlier
+    stream's batches and leave others.
+    """
+    if _exists(spark, path) and not _exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{path} holds the batches of another stream; use its checkpoint or a new output folder")
+
+
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing (optionally transformed) batches to ``path``."""
 

@@ -14,7 +14,7 @@ INT32 = (-(2**31), 2**31 - 1)
 INT64 = (-(2**63), 2**63 - 1)
 
 
-def _number(v, bounds):
+def _number(v, bounds, may_be_quoted=False):
     """(value, ok) of a numeric field under the ingest rules."""
     if v is None:
         return None, True
@@ -22,7 +22,7 @@ def _number(v, bounds):
         return None, False
     if isinstance(v, int):
         return (v, True) if bounds[0] <= v <= bounds[1] else (None, False)
-    if isinstance(v, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", v):
+    if may_be_quoted and isinstance(v, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", v):
         n = int(v)
         return (n, True) if bounds[0] <= n <= bounds[1] else (None, False)
     if isinstance(v, dict):
@@ -64,7 +64,7 @@ def reference_parse(line: str):
     oid, ok1 = _oid(doc.get("_id"))
     sid, ok2 = _string(doc.get("sid"))
     sname, ok3 = _string(doc.get("sname"))
-    rank, ok4 = _number(doc.get("rank"), INT32)
+    rank, ok4 = _number(doc.get("rank"), INT32, may_be_quoted=True)
     upd, ok5 = _number(doc.get("updateAt"), INT64)
     games, ok6 = None, True
     raw = doc.get("games")
@@ -135,7 +135,7 @@ def test_parse_odd_lines(spark):
     expected = {i: reference_parse(line) for i, line in enumerate(lines)}
     assert got == expected
     assert [got[i][0] for i in range(len(lines))] == [
-        None, None, None, "malformed", "empty", "malformed", "wrong_type", "wrong_type", "wrong_type", None, "wrong_type",
+        None, None, None, "malformed", "empty", "malformed", "wrong_type", "wrong_type", "wrong_type", "wrong_type", "wrong_type",
     ]
     assert got[0][1][2] == got[1][1][2] == "Zoë"
 

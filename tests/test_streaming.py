@@ -84,3 +84,10 @@ def test_export_ingest_exactly_once(spark, sf001, scratch_dir, scale):
     assert_same_rows(spark_rows(docs), spark_rows(expected), "stream_export_ingest")
     rejects = ST.export_quarantine(spark, out)
     assert_same_rows(spark_rows(rejects), spark_rows(EX.export_reject_report(spark, data_dir)), "quarantine")
+
+
+def test_a_new_stream_refuses_the_output_of_another(spark, sf001, scratch_dir):
+    out = f"{scratch_dir}/out"
+    ST.stream_export_ingest(spark, sf001, out, f"{scratch_dir}/first")
+    with pytest.raises(ValueError):
+        ST.stream_export_ingest(spark, sf001, out, f"{scratch_dir}/second")
