@@ -1,111 +1,152 @@
 """Score documents by how much better a target language model predicts them than a background model.
 
 Both models are interpolated bigram models over one vocabulary, so that their losses
-can be compared token by token.  The vocabulary is a fixed number of hash buckets for
-words and for pairs of words, which bounds the models' size whatever the corpus holds;
-the counts come from every text.
+can be compared token by token.  Words and pairs of words are told apart by 63-bit
+hashes and counted exactly.  The counts grow with the corpus and stay distributed:
+documents are dealt into chunks, and each chunk gets the counts of what occurs in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playstyle.llm.hashing import BASE, mix, word_hashes
-from playstyle.llm.text import schema_with
+from playstyle.llm.text import schema_with, unused_name
 
-#: Bits of the buckets for words and for pairs of words.
-WORD_BITS, PAIR_BITS = 18, 20
 #: Share of the pair estimate in a probability; the rest is the word estimate.
 PAIR_SHARE = 0.5
 #: Added to each word's count, so that no word is impossible.
 SMOOTHING = 0.5
+#: About how many bytes of text are scored at once.
+CHUNK_BYTES = 1 << 24
+#: The key under which the number of all words is counted.
+ALL_WORDS = 0
 
 SCORES = ("n_tokens", "target_loss", "background_loss", "score")
+COUNTS = "key long, n_target long, n_background long"
 
 
-def buckets(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each word and of each pair of neighbours; pairs come after all words."""
-    words = word_hashes(text)
-    pairs = mix(words[:-1] * BASE + words[1:]) >> np.uint64(64 - PAIR_BITS)
-    return (words >> np.uint64(64 - WORD_BITS)).astype(np.int64), pairs.astype(np.int64) + (1 << WORD_BITS)
+def word_keys(text: str | None) -> np.ndarray:
+    """Key of each word; these are even."""
+    return (word_hashes(text) & ~np.uint64(1)).view(np.int64)
 
 
-def count_buckets(texts: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in column ``text``.
+def pair_keys(words: np.ndarray) -> np.ndarray:
+    """Key of each pair of neighbours among ``words``; these are odd."""
+    words = words.view(np.uint64)
+    return (mix(words[:-1] * BASE + words[1:]) | np.uint64(1)).view(np.int64)
+
+
+def _tally(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in ``texts`` in ascending order and how often each occurs."""
+    words = [word_keys(text.as_py()) for text in texts]
+    keys, counts = np.unique(np.concatenate([np.empty(0, np.int64), *words, *map(pair_keys, words)]), return_counts=True)
+    return np.append(keys, ALL_WORDS), np.append(counts, sum(map(len, words)))
 
-    Each task adds up its own texts first.  The result has a fixed size, so it can
-    travel to Spark's driver.
-    """
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
+
+def count_texts(texts: DataFrame, model: str) -> DataFrame:
+    """Counts of the keys in column ``text`` for one model, added up within each batch only."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                for part in buckets(text.as_py()):
-                    np.add.at(total, part, 1)
-        used = np.flatnonzero(total)
-        for at in range(0, len(used), 1 << 16):
-            part = used[at : at + (1 << 16)]
-            yield pa.RecordBatch.from_pydict({"bucket": part, "n": total[part]})
-
-    rows = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size, np.int64)
-    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
-    return counts
-
-
-@dataclass(frozen=True)
-class Bigrams:
-    """A bigram model: counts by bucket, and the number of words counted."""
-
-    counts: np.ndarray
-    total: int
-
-    def losses(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Negative log probability of each word, given the one before it."""
-        alone = (self.counts[words] + SMOOTHING) / (self.total + SMOOTHING * (1 << WORD_BITS))
-        before = self.counts[words[:-1]]
-        # Different pairs can share a bucket, so a pair may seem more frequent than its first word.
-        after = np.minimum(self.counts[pairs], before) / np.maximum(before, 1)
-        chance = alone.copy()
-        chance[1:] = np.where(before > 0, PAIR_SHARE * after + (1 - PAIR_SHARE) * alone[1:], alone[1:])
-        return -np.log(chance)
-
-
-def score_documents(docs: DataFrame, target: DataFrame, background: DataFrame | None = None) -> DataFrame:
+            keys, counts = _tally(batch.column(0))
+            none = np.zeros_like(counts)
+            own = (counts, none) if model == "target" else (none, counts)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, *own)], ["key", "n_target", "n_background"])
+
+    return texts.select("text").mapInArrow(count, COUNTS)
+
+
+def measure(texts: DataFrame) -> tuple[int, int]:
+    """(number of different words, bytes) of column ``text``."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.unique(np.concatenate([np.empty(0, np.int64), *(word_keys(text.as_py()) for text in batch.column(0))]))
+            size = np.zeros_like(found)
+            size[:1] = batch.nbytes
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(size)], ["key", "size"])
+
+    found = texts.select("text").mapInArrow(words, "key long, size long").groupBy("key").agg(F.sum("size").alias("size"))
+    row = found.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    return row[0], row[1]
+
+
+def mean_loss(words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int) -> float:
+    """Mean negative log probability of a text's words, given the one before each.
+
+    ``words`` and ``pairs`` say how often the model has counted each of the text's words
+    and pairs, ``total`` how many words it has counted.
+    """
+    chance = (words + SMOOTHING) / (total + SMOOTHING * vocabulary)
+    before = words[:-1]
+    chance[1:] = np.where(before > 0, PAIR_SHARE * pairs / np.maximum(before, 1) + (1 - PAIR_SHARE) * chance[1:], chance[1:])
+    return float(-np.log(chance).mean())
+
+
+def score_documents(docs: DataFrame, target: DataFrame | Column, background: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``n_tokens``, the mean loss per token under both models, and ``score``, their difference.
 
     ``score`` is the target's loss minus the background's: the lower, the more a document
-    is like the texts of ``target``.  The background model is trained on ``background``,
-    by default all of ``docs``.
+    is like the texts of ``target``, a table or a condition on ``docs``.  The background
+    model is trained on ``background``, by default all of ``docs``.
 
     Texts without words have no losses and a null score; null texts count as empty;
     repeated rows score alike; an empty target or table is allowed; columns of ``docs``
     named like the added ones are replaced.
     """
-    docs = docs.drop(*SCORES)
-    counts = [count_buckets(texts) for texts in (target, docs if background is None else background)]
-    models = [Bigrams(c, int(c[: 1 << WORD_BITS].sum())) for c in counts]
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, losses = [], []
-            for text in batch.column("text"):
-                words, pairs = buckets(text.as_py())
-                sizes.append(len(words))
-                losses.append([float(m.losses(words, pairs).mean()) if len(words) else None for m in shared.value])
-            near, far = (pa.array([x[i] for x in losses], pa.float64()) for i in range(2))
-            gap = pa.array([None if a is None else a - b for a, b in losses], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64()), near, far, gap], [*batch.schema.names, *SCORES])
-
+    chosen = target if isinstance(target, Column) else F.lit(False)
+    others = {"target": None if isinstance(target, Column) else target, "background": background}
+    others = {model: texts for model, texts in others.items() if texts is not None}
+    in_target, chunk = unused_name(docs, "in_target"), unused_name(docs, "chunk")
+    docs = docs.withColumn(in_target, F.coalesce(chosen, F.lit(False))).drop(*SCORES)
+    texts = docs.select("text")
+    for other in others.values():
+        texts = texts.union(other.select("text"))
+    vocabulary, size = measure(texts)
+
+    # Dealt by their content, the documents of a chunk are the same whenever they are read.
+    content = [F.col(name) for name, kind in docs.dtypes if "map<" not in kind and name != in_target]
+    dealt = docs.withColumn(chunk, F.pmod(F.xxhash64(*content), F.lit(size // CHUNK_BYTES + 1)))
+    in_background = background is None
+
+    def count(group: pa.Table) -> pa.Table:
+        keys, counts = _tally(group["text"])
+        chosen_keys, chosen_counts = _tally(group["text"].filter(group[in_target]))
+        n_target = np.zeros_like(counts)
+        n_target[np.searchsorted(keys[:-1], chosen_keys[:-1])] = chosen_counts[:-1]
+        n_target[-1] = chosen_counts[-1]
+        at = np.full(len(keys), group[chunk][0].as_py())
+        return pa.table({"chunk": at, "key": keys, "n_target": n_target, "n_background": counts * in_background})
+
+    def score(group: pa.Table, counted: pa.Table) -> pa.Table:
+        order = np.argsort(counted["key"].to_numpy())
+        keys, *models = (counted[name].to_numpy()[order] for name in ("key", "n_target", "n_background"))
+        totals = [int(n[np.searchsorted(keys, ALL_WORDS)]) for n in models]
+        sizes, losses = [], []
+        for text in group["text"]:
+            words = word_keys(text.as_py())
+            at, pairs_at = np.searchsorted(keys, words), np.searchsorted(keys, pair_keys(words))
+            sizes.append(len(words))
+            losses.append([mean_loss(n[at], n[pairs_at], total, vocabulary) if len(words) else None for n, total in zip(models, totals, strict=True)])
+        near, far = (pa.array([x[i] for x in losses], pa.float64()) for i in range(2))
+        gap = pa.array([None if a is None else a - b for a, b in losses], pa.float64())
+        kept = group.select(kept_columns)
+        return pa.table([*kept.columns, pa.array(sizes, pa.int64()), near, far, gap], names=[*kept_columns, *SCORES])
+
+    counts = dealt.groupBy(chunk).applyInArrow(count, f"chunk long, {COUNTS}")
+    for model, other in others.items():
+        counts = counts.unionByName(count_texts(other, model), allowMissingColumns=True)
+    # A key has one row for each chunk it occurs in, however common it is.
+    everywhere = Window.partitionBy("key")
+    counted = counts.select("chunk", "key", *(F.sum(n).over(everywhere).alias(n) for n in ("n_target", "n_background"))).filter("chunk IS NOT NULL")
+    result = docs.drop(in_target)
+    kept_columns = result.columns
     kinds = dict(zip(SCORES, (T.LongType(), T.DoubleType(), T.DoubleType(), T.DoubleType()), strict=True))
-    return docs.mapInArrow(score, schema_with(docs, **kinds))
+    return dealt.groupBy(chunk).cogroup(counted.groupBy("chunk")).applyInArrow(score, schema_with(result, **kinds))

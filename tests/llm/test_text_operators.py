@@ -174,6 +174,33 @@ def test_language_models_tell_held_out_texts_apart(spark):
         assert r["score"] is None if not r["text"] else (r["score"] < 0) == r["text"].startswith("a")
 
 
+def test_language_model_losses_match_exact_counts(spark):
+    rnd = random.Random(5)
+    texts = [" ".join(f"w{rnd.randrange(3000)}" for _ in range(400)) for _ in range(300)]
+    good = {i for i in range(300) if i % 3 == 0}
+    split = [t.split() for t in texts]
+    vocabulary = len({w for words in split for w in words})
+
+    def loss(words, counted):
+        single, pairs = Counter(w for c in counted for w in c), Counter(p for c in counted for p in zip(c, c[1:], strict=False))
+        total = 0.0
+        for i, w in enumerate(words):
+            chance = (single[w] + 0.5) / (single.total() + 0.5 * vocabulary)
+            if i and single[words[i - 1]]:
+                chance = 0.5 * pairs[words[i - 1], w] / single[words[i - 1]] + 0.5 * chance
+            total -= np.log(chance)
+        return total / len(words)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    target = docs.filter("doc_id % 3 = 0")
+    for scored in (lm.score_documents(docs, target), lm.score_documents(docs, docs.doc_id % 3 == 0), lm.score_documents(docs, target, docs)):
+        got = {r["doc_id"]: r for r in scored.collect()}
+        assert len(got) == 300
+        for i in (1, 2, 100):
+            assert got[i]["background_loss"] == pytest.approx(loss(split[i], split))
+            assert got[i]["target_loss"] == pytest.approx(loss(split[i], [split[j] for j in good]))
+
+
 def test_empty_table(spark, scratch_dir):
     empty = spark.createDataFrame([], DOCS)
     assert quality.judge(empty).count() == mixing.mix_sources(empty).count() == secrets.find_secrets(empty).count() == 0
