@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -116,11 +117,13 @@ class WordTokenizer:
     def _parts(word: str) -> tuple[str, str]:
         """(stem, mark) with the ids of ``word`` in a row, so that few stems have to be encoded.
 
-        A mark after letters and digits is a token of its own (save for the one letter
-        that leaves an accent behind in lower case), and the tokenizer ignores the case
-        of ASCII letters.
+        A mark after letters and digits is a token of its own, and the tokenizer ignores
+        the case of ASCII letters.  Some letters become a letter and an accent when they
+        are normalized; a mark after those belongs to the accent and stays.
         """
-        stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalnum() and "İ" not in word else (word, "")
+        stem, mark = word[:-1], word[-1:]
+        if mark not in (".", ",") or not (stem if stem.isascii() else unicodedata.normalize("NFC", stem).lower()).isalnum():
+            stem, mark = word, ""
         return stem.lower() if stem.isascii() else stem, mark
 
     def _new_ids(self, words: set[str]) -> dict[str, bytes]:

@@ -138,6 +138,15 @@ def test_shards_round_trip_and_detect_damage(spark, texts, scratch_dir):
         shards.Shard(pa.BufferReader(bytes(data))).read(0)
 
 
+def test_marks_after_letters_that_normalize_to_two():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    words = ["\u09b9\u09df,", "\u092a\u095c.", "\ufb2a,", "\u0130,", "\u00c9t\u00e9,", "THE.", "\u00bd,", ",", "..", ""]
+    for word, ids in zip(words, shards.WordTokenizer(path).encode_batch(words, 2), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(word, add_special_tokens=False).ids, 2], word
+
+
 def test_neighbours_recall(spark):
     rnd = np.random.default_rng(2)
     x = rnd.normal(size=(600, 16))
