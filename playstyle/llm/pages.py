@@ -21,8 +21,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Elements whose content is never text of the page.
-RAW = "script|style|noscript|template|textarea|title|svg|iframe|select|button|object|math"
+#: Elements whose content is never text of the page, each with what ends it.
+RAW = {
+    name: re.compile(rf"</{name}(?=[\s/>])[^>]*>" + (rf"|(?=<{name}[\s/>])" if name in ("button", "select") else ""), re.IGNORECASE)
+    for name in "script style noscript template textarea title svg iframe select button object annotation annotation-xml".split()
+}
+#: Raw elements that reach to the end of the page if nothing closes them; of others only the tag is skipped then.
+CODE = frozenset(("script", "style"))
+#: Raw elements that a slash at the end of their tag closes.
+FOREIGN = frozenset(("svg", "annotation", "annotation-xml"))
 #: Elements that begin and end a block.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3"
@@ -32,8 +39,7 @@ BLOCKS = frozenset(
 LOOSE = frozenset("p li dt dd tr td th option hr".split())
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:{RAW})\b[^>]*>.*?(?:</(?:{RAW})\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-z!?][^>]*(?:>|\Z)""",
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(?:/[a-z!?]|([a-z!?][^\s/>]*))[^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 _HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -97,10 +103,20 @@ def text_blocks(page: str) -> list[Block]:
             parts.clear()
 
     at = 0
-    for token in _TOKEN.finditer(page):
+    unclosed: set[str] = set()
+    while token := _TOKEN.search(page, at):
         if token.start() > at:
             parts.append((page[at : token.start()], linked))
         at = token.end()
+        raw = "" if token[1] else (token[2] or token[4] or "").lower()
+        if raw in RAW and raw not in unclosed and not (raw in FOREIGN and token[0].endswith("/>")):
+            if end := RAW[raw].search(page, at):
+                at = end.end()
+            elif raw in CODE:
+                at = len(page)
+            else:
+                unclosed.add(raw)
+            continue
         if token[2] is None:
             continue
         closes, tag = bool(token[1]), token[2].lower()

@@ -172,6 +172,14 @@ def test_page_text(spark):
     assert [r["text"] for r in pages.extract_text(rows).orderBy("page_id").collect()] == ["Head & line\nOne two three\nEnd.", "", ""]
 
 
+def test_raw_elements_end_where_they_are_closed():
+    read = lambda page: " ".join(b.text for b in pages.text_blocks(page))
+    assert read("<p>One <svg viewBox='0 0 1 1'/>two</p><p>three</p><svg><title>x</title><text>y</text></svg>four") == "One two three four"
+    assert read("<svg-icon></svg-icon><p>One</p><button-bar>two</button-bar> <object data=x>three") == "One two three"
+    assert read("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds") == "So x=2 holds"
+    assert read("<script>a='</style>b'</script >One<style>c</STYLE>two<button>d<button>e</button>three<script>f") == "Onetwothree"
+
+
 def test_language_models_tell_held_out_texts_apart(spark):
     rnd = random.Random(3)
     near, far = [f"a{i}" for i in range(50)], [f"b{i}" for i in range(50)]
