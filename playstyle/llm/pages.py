@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from importlib import resources
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -42,11 +43,11 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(?:/[a-z!?]|([a-z!?][^\s/>]*))[^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
-_HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.IGNORECASE)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-CHROME_TAGS = frozenset("nav aside footer form menu dialog fieldset search".split())
+CHROME_TAGS = frozenset("nav aside footer menu dialog fieldset search".split())
 #: Words in class names, ids and roles that mark what surrounds the main text.
 CHROME = frozenset(
     "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
@@ -54,6 +55,8 @@ CHROME = frozenset(
     " pagination popup promo promotion recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe"
     " subscription teaser toolbar widget".split()
 )
+#: Those of them that also name the layout of a wrapper around the whole page, as in "right-sidebar".
+LAYOUT = frozenset("ads banner breadcrumb breadcrumbs footer header menu nav navbar navigation search share sidebar social toolbar".split())
 #: Words that mark the main text.
 MAIN = frozenset("article body content entry main post story text".split())
 #: The page's header is chrome; a header inside the main text holds its title.
@@ -74,24 +77,68 @@ class Block:
     main: bool
 
 
-def _region(tag: str, attributes: str, chrome: bool, main: bool) -> tuple[bool, bool]:
-    """(chrome, main) inside an element that stands in such a region."""
-    if chrome:
-        return chrome, main
+class Region(NamedTuple):
+    """Where a block stands."""
+
+    chrome: bool = False
+    #: The innermost element around it that is chrome or a wrapper of the page, by its number; 0 for none.
+    sign: int = 0
+    main: bool = False
+
+
+def _region(tag: str, attributes: str, around: Region, number: int) -> Region:
+    """The region inside an element, which gets ``number`` if it may be chrome or a wrapper."""
+    if tag in ("html", "body"):
+        return around
+    named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
     words = set(re.split(r"\W+", tag))
-    for hint in _HINTS.findall(attributes):
-        words.update(p.lower() for p in _PARTS.findall("".join(hint)))
-    if tag in CHROME_TAGS or words & CHROME or _HIDDEN.search(attributes) or (not main and words & HEADERS):
-        return True, main
-    return chrome, main or (tag not in ("body", "html") and bool(words & MAIN))
+    for name in ("class", "id", "role"):
+        words.update(p.lower() for p in _PARTS.findall(named.get(name, "")))
+    hidden = named.get("hidden", "false").lower() != "false" or _NO_DISPLAY.search(named.get("style", ""))
+    signs = words & CHROME | (set() if around.main else words & HEADERS)
+    if tag == "main":
+        around, signs = Region(), set()
+    elif tag == "article":
+        around, signs = around._replace(sign=0), signs - LAYOUT
+    if hidden or tag in CHROME_TAGS or tag in HEADERS and signs or signs - LAYOUT:
+        return around._replace(chrome=True)
+    if signs or tag == "form":
+        return around._replace(sign=number)
+    return around._replace(main=around.main or bool(words & MAIN))
+
+
+def _wrappers(blocks: list[Block], signs: list[int], outer: list[int]) -> set[int]:
+    """The numbers of elements that wrap the page, and 0.
+
+    ``signs`` has the number around each block, ``outer`` the number around each number.
+    If all text that is neither chrome nor a link stands in such elements, the one with
+    the most text is a wrapper, like those around it.
+    """
+    plain = [0 if b.chrome else b.words - b.linked for b in blocks]
+    found = {0}
+    while not any(n > 0 and s in found for n, s in zip(plain, signs, strict=True)):
+        held = [0] * len(outer)
+        for n, s in zip(plain, signs, strict=True):
+            held[s] += n
+        for s in range(len(outer) - 1, 0, -1):
+            held[outer[s]] += held[s]
+        widest = max((s for s in range(len(outer)) if s not in found), key=lambda s: (held[s], s), default=0)
+        if not held[widest]:
+            break
+        while widest not in found:
+            found.add(widest)
+            widest = outer[widest]
+    return found
 
 
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with white space folded and character references decoded."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []
+    stack: list[tuple[str, Region]] = []
     is_open: Counter[str] = Counter()
-    chrome = main = linked = False
+    region, linked = Region(), False
+    signs: list[int] = []
+    outer = [0]
     parts: list[tuple[str, bool]] = []
 
     def flush() -> None:
@@ -99,7 +146,8 @@ def text_blocks(page: str) -> list[Block]:
             text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
             if text:
                 in_links = sum(len(p.split()) for p, link in parts if link)
-                blocks.append(Block(text, text.count(" ") + 1, in_links, chrome, main))
+                blocks.append(Block(text, text.count(" ") + 1, in_links, region.chrome, region.main))
+                signs.append(region.sign)
             parts.clear()
 
     at = 0
@@ -129,19 +177,25 @@ def text_blocks(page: str) -> list[Block]:
             linked = False
             if not closes:
                 if tag in LOOSE and stack and stack[-1][0] == tag:
-                    chrome, main = stack.pop()[1:]
+                    region = stack.pop()[1]
                     is_open[tag] -= 1
-                stack.append((tag, chrome, main))
+                stack.append((tag, region))
                 is_open[tag] += 1
-                chrome, main = _region(tag, token[3], chrome, main)
+                around, region = region, _region(tag, token[3], region, len(outer))
+                if region.sign == len(outer):
+                    outer.append(around.sign)
             elif is_open[tag]:
                 while True:
-                    name, chrome, main = stack.pop()
+                    name, region = stack.pop()
                     is_open[name] -= 1
                     if name == tag:
                         break
     parts.append((page[at:], linked))
     flush()
+    if len(outer) > 1:
+        wrappers = _wrappers(blocks, signs, outer)
+        for block, sign in zip(blocks, signs, strict=True):
+            block.chrome |= sign not in wrappers
     return blocks
 
 

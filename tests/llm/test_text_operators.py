@@ -172,6 +172,23 @@ def test_page_text(spark):
     assert [r["text"] for r in pages.extract_text(rows).orderBy("page_id").collect()] == ["Head & line\nOne two three\nEnd.", "", ""]
 
 
+def test_wrappers_of_whole_pages_are_no_chrome(spark):
+    text = "<h1>Head</h1><p>The text of this page is long enough to be read as an article by anybody.</p>"
+    wrapped = [
+        f"<body class='right-sidebar'><div class=content>{text}</div>",
+        f"<body class=no-sidebar><div style='overflow:hidden'>{text}</div>",
+        f"<div class='overflow-hidden' aria-hidden=false>{text}</div>",
+        f"<body><form id=f><nav><a href=/>Home</a></nav><div>{text}</div><footer>Foot</footer></form>",
+        f"<p>Hello</p><div class=left-sidebar><main>{text}</main><div class=sidebar>Aside</div></div>",
+        f"<p>Hello</p><form><article>{text}</article></form>",
+    ]
+    rows = spark.createDataFrame(list(enumerate(wrapped)), "page_id long, html string")
+    for r in pages.extract_text(rows).collect():
+        assert r["text"].removeprefix("Hello\n") == "Head\nThe text of this page is long enough to be read as an article by anybody.", r["html"]
+    chrome = lambda page: [b.chrome for b in pages.text_blocks(page)]
+    assert chrome("<p>Text</p><div hidden>a</div><div style='color:red;display: none'>b</div><div class=related><article>c</article></div><form>d</form>") == [False, *[True] * 4]
+
+
 def test_raw_elements_end_where_they_are_closed():
     read = lambda page: " ".join(b.text for b in pages.text_blocks(page))
     assert read("<p>One <svg viewBox='0 0 1 1'/>two</p><p>three</p><svg><title>x</title><text>y</text></svg>four") == "One two three four"
