@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstyle.llm import bpe, jaccard, lm, mixing, neighbours, pages, quality, secrets, shards
+from playstyle.llm import bpe, copies, jaccard, lexical, lm, mixing, neighbours, pages, quality, secrets, shards
 from playstyle.session import run_dir
 
 
@@ -95,3 +95,13 @@ def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     good = table(spark, data_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True))
     # The labels grow with the corpus, so they are joined by a shuffle at every size.
     return lm.score_documents(docs.join(good.hint("merge"), "doc_id", "left"), F.col("good")).drop("text", "good")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the one that stays of those with the same text."""
+    return copies.mark_copies(table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, by its words."""
+    return lexical.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
