@@ -24,7 +24,7 @@ WIDTH = 32
 
 _VALUES = "conv_id long, n_convs long, n_children long, n_leaves long, saved long"
 _NODES = f"shard int, path int, depth long, {_VALUES}, parent_conv_id long, parent_path int, turn binary, chars long, ends string"
-_MERGED = f"shard int, path int, depth long, {_VALUES}, parent_conv_id long, node long"
+_MERGED = f"shard int, path int, depth long, {_VALUES}, parent_conv_id long, node long, lead boolean"
 _NOBODY = np.iinfo(np.int64).max
 
 
@@ -190,9 +190,11 @@ def _merge_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for depth, ((rows, starts, parent), at) in enumerate(zip(levels, values, strict=True)):
         node, cell = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows))), pa.array(root[rows] + depth)
         above = values[depth - 1]["conv_id"][parent][node] if depth else np.zeros(len(rows), np.int64)
+        lead = np.isin(np.arange(len(rows)), starts)
         columns = [table.column(name).take(cell) for name in ("shard", "path", "depth")]
         columns += [pa.array(at[name][node]) for name in _names(_VALUES)]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(above, mask=np.full(len(rows), depth == 0)), pa.array(nodes + node)], _names(_MERGED))
+        columns += [pa.array(above, mask=np.full(len(rows), depth == 0)), pa.array(nodes + node), pa.array(lead)]
+        yield pa.RecordBatch.from_arrays(columns, _names(_MERGED))
         nodes += len(starts)
 
 
@@ -259,7 +261,7 @@ def prefix_tree(conversations: DataFrame) -> DataFrame:
     merged.mapInArrow(_merge_paths, _MERGED).write.parquet(f"{folder}/merged")
     merged = spark.read.schema(_MERGED).parquet(f"{folder}/merged")
 
-    ends = merged.join(paths.select("shard", "path", "depth", "ends"), ["shard", "path", "depth"])
+    ends = merged.join(paths.select("shard", "path", "depth", "ends"), ["shard", "path", "depth"]).filter("lead OR ends <> ''")
     boundary = ends.repartition("node").sortWithinPartitions("node", "shard", "path").mapInArrow(_digest_ends, _RESULT)
     parents = merged.select("shard", F.col("path").alias("parent_path"), (F.col("depth") + 1).alias("depth"), F.col("conv_id").alias("whole"))
     inner = nodes.filter("path IS NULL").join(parents, ["shard", "parent_path", "depth"], "left").select(
