@@ -11,7 +11,6 @@ from playstyle import schema as S
 from playstyle.operators import clustering as K
 from playstyle.operators import cohort as C
 from playstyle.operators import features as FT
-from playstyle.session import run_dir
 from playstyle.sources import tables as T
 
 
@@ -24,13 +23,6 @@ def game_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(S.GAME_ROLE).parquet(T.table_path(data_dir, "game_roles"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a fresh shared folder and read back, so that what follows does not compute it again."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.read_probe_players(spark, T.table_path(data_dir, "probe_players"))
 

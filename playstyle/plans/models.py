@@ -22,7 +22,7 @@ from playstyle.operators import features as FT
 from playstyle.operators import projection as P
 from playstyle.operators import text as TX
 from playstyle.plans import inputs as I
-from playstyle.session import run_dir
+from playstyle.session import run_dir, stored
 
 DEFAULT_MODEL = "kda3_k4"
 SWEEP_KS = tuple(range(2, 10))
@@ -57,7 +57,7 @@ def _dims_of(space: str) -> int:
 
 def silhouette_score(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     space, _ = I.saved_model(spark, data_dir, model_name)
-    return K.silhouette_score(I.stored(assign_clusters(spark, data_dir, model_name), "assigned"), _dims_of(space))
+    return K.silhouette_score(stored(assign_clusters(spark, data_dir, model_name), "assigned"), _dims_of(space))
 
 
 def training_cost(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
@@ -76,7 +76,7 @@ def silhouette_per_player(spark: SparkSession, data_dir: str, model_name: str =
     """a, b and s of every point under a stored model."""
     space, _ = I.saved_model(spark, data_dir, model_name)
     dims = _dims_of(space)
-    assigned = I.stored(assign_clusters(spark, data_dir, model_name), "assigned")
+    assigned = stored(assign_clusters(spark, data_dir, model_name), "assigned")
     stats = K.cluster_stats(assigned, dims)
     return K.silhouette_columns(assigned, stats, dims).select("sid", "cluster", "a", "b", "s")
 
@@ -247,7 +247,7 @@ def format_assignment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """(space, k, silhouette, cost) of every model held in saved_centres, space = model name."""
     rows = []
-    totals = I.stored(I.cohort_totals(spark, data_dir), "totals")
+    totals = stored(I.cohort_totals(spark, data_dir), "totals")
     for name in I.saved_model_names(spark, data_dir):
         space, centres = I.saved_model(spark, data_dir, name)
         score = K.score_assignment(I.points_of_totals(totals, space), centres, _dims_of(space))
@@ -359,13 +359,13 @@ def pca_components(points: DataFrame, dims: int = 3) -> P.Components:
 
 def pca_fit(spark: SparkSession, data_dir: str, dims: int = 3) -> DataFrame:
     """Principal components of the unscaled mean5 features with their variance shares."""
-    points = I.stored(I.mean5_points(spark, data_dir), "mean5")
+    points = stored(I.mean5_points(spark, data_dir), "mean5")
     return P.components_frame(spark, pca_components(points, dims), PCA_NAMES)
 
 
 def pca_project(spark: SparkSession, data_dir: str, dims: int = 3) -> DataFrame:
     """Uncentred projections pc1..pc{dims} of every player's mean5 features."""
-    points = I.stored(I.mean5_points(spark, data_dir), "mean5")
+    points = stored(I.mean5_points(spark, data_dir), "mean5")
     return P.pca_project(points, pca_components(points, dims))
 
 
@@ -427,7 +427,7 @@ def sweep_pca_k(
     spark: SparkSession, data_dir: str, dims=PCA_DIMS, ks=SWEEP_KS, seed: int = 1, partitions: int | None = None
 ) -> DataFrame:
     """Silhouette and cost for each k on each projection width of mean5 (one PCA fit)."""
-    totals = I.stored(I.cohort_totals(spark, data_dir), "totals")
+    totals = stored(I.cohort_totals(spark, data_dir), "totals")
     spaces = {d: (points, d) for d, points in _pca_points(totals, dims).items()}
     rows = sweep_spaces(spaces, ks, seed, partitions)
     return spark.createDataFrame(rows, "dims int, k int, silhouette double, cost double")
@@ -437,7 +437,7 @@ def compare_feature_spaces(
     spark: SparkSession, data_dir: str, ks=SWEEP_KS, seed: int = 1, partitions: int | None = None
 ) -> DataFrame:
     """The comparison job: sweeps on pca1, pca2, pca3 and kda3, as (space, k, silhouette, cost)."""
-    totals = I.stored(I.cohort_totals(spark, data_dir), "totals")
+    totals = stored(I.cohort_totals(spark, data_dir), "totals")
     spaces = {f"pca{d}": (points, d) for d, points in _pca_points(totals, PCA_DIMS).items()}
     spaces["kda3"] = (I.points_of_totals(totals, "kda3"), 3)
     rows = sweep_spaces(spaces, ks, seed, partitions)
@@ -456,7 +456,7 @@ def feature_scaling_comparison(
     ``standard``; each metric is measured in the space that was clustered.
     """
     spaces = {}
-    totals = I.stored(I.cohort_totals(spark, data_dir), "totals")
+    totals = stored(I.cohort_totals(spark, data_dir), "totals")
     for space in ("kda3", "mean5"):
         points, dims = I.points_of_totals(totals, space), _dims_of(space)
         spaces[(space, "none")] = (points, dims)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playstyle import schema as S
 from playstyle.operators import cohort as C
+from playstyle.operators import sketches as SE
 from playstyle.sources.tables import table_path
 from playstyle.session import run_dir
 from playstyle.streaming import jobs as J
@@ -136,3 +137,60 @@ def stream_snapshot_features(
 def snapshot_features_table(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = SK.current_rows(spark, f"{out_dir}/features", S.SNAPSHOT_FEATURES, list(J.SNAPSHOT_KEYS))
     return rows.select(*FEATURE_COLUMNS)
+
+
+def players_over_any_crawls(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    source: str | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
+) -> DataFrame:
+    """The number of different players over every span of crawls, within 5 %.
+
+    Documents are read once, into a small sketch per crawl under ``out_dir``.  A later call
+    with the same folders reads only the files that arrived since, whichever crawls they
+    hold, and answers all spans from the sketches.
+    """
+    out, ckpt = _dirs(spark, "players_over_any_crawls", out_dir, checkpoint_dir)
+    schema = S.document_schema(("gid",))
+    docs = file_stream(spark, source or stream_path(data_dir, "player_docs"), schema, max_bytes_per_trigger)
+    _run(J.start_crawl_sketches(docs, out, ckpt))
+    return SE.players_over_spans(SK.append_table(spark, f"{out}/sketches", S.CRAWL_SKETCH))
+
+
+def stream_games_with_roles(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    source: str | None = None,
+    role_source: str | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
+) -> DataFrame:
+    """Keep each player's games, with the role played, while documents and roles arrive
+    from two inputs in any order; returns the current table (one row per player and game)."""
+    out, ckpt = _dirs(spark, "stream_games_with_roles", out_dir, checkpoint_dir)
+    docs = file_stream(spark, source or stream_path(data_dir, "player_docs"), S.DOCUMENT, max_bytes_per_trigger)
+    roles = file_stream(spark, role_source or stream_path(data_dir, "game_roles"), S.GAME_ROLE, max_bytes_per_trigger)
+    _run(J.start_games_with_roles(docs, roles, out, ckpt))
+    return SK.current_rows(spark, f"{out}/games", S.GAME_WITH_ROLE, ["sid", "gid"])
+
+
+def stream_ladder_stays(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    source: str | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
+    max_rank: int = C.MAX_RANK,
+) -> DataFrame:
+    """Keep who stayed when in the ranks up to ``max_rank`` while crawls arrive late and out
+    of order; returns the current stays.  A crawl without the player does not end a stay."""
+    out, ckpt = _dirs(spark, "stream_ladder_stays", out_dir, checkpoint_dir)
+    schema = S.document_schema(("gid",))
+    docs = file_stream(spark, source or stream_path(data_dir, "player_docs"), schema, max_bytes_per_trigger)
+    _run(J.start_ladder_stays(docs, out, ckpt, max_rank))
+    return SK.latest_groups(spark, f"{out}/stays", S.LADDER_STAY, ["sid"]).filter(F.col("entered").isNotNull())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -123,6 +124,17 @@ SNAPSHOT_FEATURES = _fields(
     *_SUMS,
 )
 
+CRAWL_SKETCH = _fields(("crawl", LongType()), ("sketch", BinaryType()))
+GAME_WITH_ROLE = _fields(("sid", StringType()), ("gid", StringType()), ("role", StringType()), *((f, IntegerType()) for f in MEASURE_FIELDS))
+LADDER_STAY = _fields(
+    ("sid", StringType()),
+    ("entered", LongType()),
+    ("last_crawl", LongType()),
+    ("n_crawls", LongType()),
+    ("best_rank", IntegerType()),
+    ("left_at", LongType()),
+)
+
 # Feature spaces: the ordered columns packed into a feature vector.
 KDA3 = ("kda", "avg_wards", "avg_cs_per_min")
 MEAN5 = ("avg_kill", "avg_death", "avg_assist", "avg_wards", "avg_cs_per_min")

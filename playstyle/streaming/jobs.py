@@ -9,7 +9,11 @@ tables under ``out_dir`` with the checkpoint under ``checkpoint_dir``:
 * :func:`start_cohort_totals` keeps the per-player totals of one crawl's cohort
   and quarantines its invalid games;
 * :func:`start_snapshot_features` keeps exact sums per (crawl, player) over all
-  crawls and derives the kda3 features from them.
+  crawls and derives the kda3 features from them;
+* :func:`start_crawl_sketches` appends a sketch of each crawl's players;
+* :func:`start_games_with_roles` keeps each player's games with their roles, from
+  two inputs that do not wait for each other;
+* :func:`start_ladder_stays` keeps the stays of players in the top ranks.
 
 The aggregates are Structured Streaming state (partially aggregated before the
 shuffle, so a player holding a large share of the rows adds one state update
@@ -21,11 +25,20 @@ counts in its own crawl.  State grows with the number of distinct keys
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from playstyle import schema as S
+from playstyle.functions.measures import crawl_seconds
 from playstyle.operators import cohort as C
 from playstyle.operators import features as FT
+from playstyle.operators import sketches as SE
 from playstyle.sources import exports as X
 from playstyle.streaming import sinks as SK
 
@@ -96,3 +109,85 @@ def start_snapshot_features(
     sums = FT.totals_per_snapshot(docs, max_rank)
     writer = SK.batch_writer(f"{out_dir}/features", features_beside_sums)
     return _start(sums, writer, f"{out_dir}/features", f"{checkpoint_dir}/features", "update", "snapshot_features", available_now)
+
+
+def start_crawl_sketches(docs: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Append a sketch of the players of each crawl in a batch to ``out_dir/sketches``."""
+    writer = SK.batch_writer(f"{out_dir}/sketches", SE.crawl_sketches)
+    seen = docs.select("updateAt", "sid")
+    return _start(seen, writer, f"{out_dir}/sketches", f"{checkpoint_dir}/sketches", "append", "crawl_sketches", available_now)
+
+
+def start_games_with_roles(
+    docs: DataFrame, roles: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep one row per player and game with its role in ``out_dir/games`` (updatable).
+
+    Both inputs become rows of one stream, and the state holds the latest entry and the
+    latest role of each (player, game).  So a role may come before or after its game, and
+    neither input needs a watermark.
+    """
+    entries = docs.filter(F.col("sid").isNotNull()).select(
+        "sid", crawl_seconds(F.col("updateAt")).alias("crawl"), "doc_id", F.posexplode("games").alias("pos", "game")
+    )
+    # Structs order by their fields in turn, NULL first: the greatest is the latest crawl's first entry.
+    entry = F.struct("crawl", "doc_id", (-F.col("pos")).alias("place"), "game")
+    games = entries.filter(F.col("game.gid").isNotNull()).select("sid", F.col("game.gid").alias("gid"), entry.alias("entry"))
+    known = roles.filter(F.col("role").isNotNull()).select("sid", "gid", F.struct("role_id", "role").alias("known"))
+    both = games.unionByName(known, allowMissingColumns=True).groupBy("sid", "gid")
+    latest = both.agg(F.max("entry").alias("entry"), F.max("known").alias("known"))
+
+    def played(batch: DataFrame) -> DataFrame:
+        counters = [F.col(f"entry.game.{f}").alias(f) for f in S.MEASURE_FIELDS]
+        return batch.filter(F.col("entry").isNotNull()).select("sid", "gid", F.col("known.role").alias("role"), *counters)
+
+    writer = SK.batch_writer(f"{out_dir}/games", played)
+    return _start(latest, writer, f"{out_dir}/games", f"{checkpoint_dir}/games", "update", "games_with_roles", available_now)
+
+
+def _best_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best rank of each (sid, crawl) of a batch, so that a frequent player sends few rows on."""
+    for batch in batches:
+        best = pa.Table.from_batches([batch]).group_by(["sid", "crawl"]).aggregate([("rank", "min")])
+        yield from best.select(["sid", "crawl", "rank_min"]).rename_columns(["sid", "crawl", "rank"]).to_batches()
+
+
+def ladder_stays(ranks: dict[int, int], max_rank: int) -> list[tuple]:
+    """(entered, last_crawl, n_crawls, best_rank, left_at) of each stay in the top ranks, from rank by crawl."""
+    stays, current = [], None
+    for crawl in sorted(ranks):
+        rank = ranks[crawl]
+        if rank <= max_rank:
+            entered, _, n, best, _ = current or (crawl, crawl, 0, rank, None)
+            current = (entered, crawl, n + 1, min(best, rank), None)
+        elif current:
+            stays.append((*current[:4], crawl))
+            current = None
+    return [*stays, current] if current else stays
+
+
+def start_ladder_stays(
+    docs: DataFrame, out_dir: str, checkpoint_dir: str, max_rank: int = C.MAX_RANK, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the stays of players up to ``max_rank`` in ``out_dir/stays`` (updatable).
+
+    The state of a player is the best rank in each of their crawls.  Every batch that
+    changes it writes all stays of that player anew, or one row without a stay, which
+    replaces what earlier batches wrote.
+    """
+
+    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ranks = dict(zip(*state.get, strict=True)) if state.exists else {}
+        before = dict(ranks)
+        for batch in batches:
+            for crawl, rank in zip(batch["crawl"].tolist(), batch["rank"].tolist(), strict=True):
+                ranks[crawl] = min(rank, ranks.get(crawl, rank))
+        if ranks != before:
+            state.update((list(ranks), list(ranks.values())))
+            rows = [(*key, *stay) for stay in ladder_stays(ranks, max_rank)] or [(*key, *[None] * 5)]
+            yield pd.DataFrame(rows, columns=S.LADDER_STAY.fieldNames(), dtype=object)
+
+    seen = docs.select("sid", crawl_seconds(F.col("updateAt")).alias("crawl"), "rank").dropna()
+    players = seen.mapInArrow(_best_ranks, seen.schema).groupBy("sid")
+    stays = players.applyInPandasWithState(follow, S.LADDER_STAY, "crawls array<long>, ranks array<int>", "update", GroupStateTimeout.NoTimeout)
+    return _start(stays, SK.batch_writer(f"{out_dir}/stays"), f"{out_dir}/stays", f"{checkpoint_dir}/stays", "update", "ladder_stays", available_now)

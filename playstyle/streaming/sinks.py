@@ -113,3 +113,10 @@ def current_rows(spark: SparkSession, path: str, schema: StructType, keys: list[
     history = table_with_batches(spark, path, schema)
     latest = history.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[v].alias(v) for v in values])
+
+
+def latest_groups(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The current content of a table whose batches replace all rows of the ``keys`` they hold."""
+    history = table_with_batches(spark, path, schema)
+    latest = history.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return history.join(latest, [*keys, BATCH_COLUMN], "left_semi").select(*schema.fieldNames())

@@ -4,12 +4,15 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playstyle.plans import exports as EX
 from playstyle.plans import streams as ST
+from playstyle.plans import history as HI
+from playstyle.plans import sql as REF
 from playstyle.plans import tables as TB
 
-from helpers import assert_same_rows, spark_rows
+from helpers import assert_same_rows, duck_rows, spark_rows
 
 
 def split_table(src: str, dest_dir: str, name: str, parts: int) -> list[str]:
@@ -91,3 +94,48 @@ def test_a_new_stream_refuses_the_output_of_another(spark, sf001, scratch_dir):
     ST.stream_export_ingest(spark, sf001, out, f"{scratch_dir}/first")
     with pytest.raises(ValueError):
         ST.stream_export_ingest(spark, sf001, out, f"{scratch_dir}/second")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ladder_stays_are_corrected(spark, sf001, scratch_dir, scale):
+    data_dir = sf001 if scale == "sf0.01" else sf001.rsplit("/", 1)[0] + "/odd"
+    inbox, deliver = staged_arrival(data_dir, scratch_dir, "player_docs", parts=5)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    # The last crawls come first.
+    for part in (4, 1, 3, 0, 2):
+        deliver(part, part + 1)
+        result = ST.stream_ladder_stays(spark, data_dir, out, ckpt, source=inbox)
+    columns, expected = duck_rows(REF.text("stream_ladder_stays"), data_dir, ["player_docs"])
+    assert result.columns == columns
+    assert_same_rows(spark_rows(ST.stream_ladder_stays(spark, data_dir, out, ckpt, source=inbox)), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_games_meet_their_roles_in_any_order(spark, sf001, scratch_dir, scale):
+    data_dir = sf001 if scale == "sf0.01" else sf001.rsplit("/", 1)[0] + "/odd"
+    docs, deliver_docs = staged_arrival(data_dir, f"{scratch_dir}/docs", "player_docs")
+    roles, deliver_roles = staged_arrival(data_dir, f"{scratch_dir}/roles", "game_roles")
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for deliver in ((deliver_roles, 2, 4), (deliver_docs, 0, 3), (deliver_roles, 0, 2), (deliver_docs, 3, 4)):
+        deliver[0](*deliver[1:])
+        result = ST.stream_games_with_roles(spark, data_dir, out, ckpt, source=docs, role_source=roles)
+    known = spark.read.parquet(f"{data_dir}/game_roles.parquet").filter("role IS NOT NULL")
+    known = known.groupBy("gid", "sid").agg(F.max_by("role", "role_id").alias("role"))
+    games = HI.player_game_history(spark, data_dir).join(known, ["gid", "sid"], "left")
+    assert_same_rows(spark_rows(result), spark_rows(games.select(*result.columns)), "stream_games_with_roles")
+
+
+def test_players_over_spans_read_each_file_once(spark, sf001, scratch_dir):
+    inbox, deliver = staged_arrival(sf001, scratch_dir, "player_docs")
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for part in (3, 0, 1, 2):
+        deliver(part, part + 1)
+        got = ST.players_over_any_crawls(spark, sf001, out, ckpt, source=inbox).collect()
+    docs = pq.read_table(f"{sf001}/player_docs.parquet", columns=["sid", "updateAt"]).to_pylist()
+    seen = {}
+    for d in docs:
+        if d["sid"] is not None and d["updateAt"] is not None:
+            seen.setdefault(d["updateAt"] // 1000 if d["updateAt"] > 10**11 else d["updateAt"], set()).add(d["sid"])
+    expected = {(a, b): len(set().union(*(s for c, s in seen.items() if a <= c <= b))) for a in seen for b in seen if a <= b}
+    assert {(r.from_crawl, r.to_crawl) for r in got} == set(expected) and len(got) == len(expected)
+    assert all(abs(r.players - expected[r.from_crawl, r.to_crawl]) <= 0.05 * expected[r.from_crawl, r.to_crawl] for r in got)
