@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RATE_TYPE = "decimal(12,2)"
+# Holds the rate of the largest 32-bit creep score over one second.
+RATE_TYPE = "decimal(14,2)"
 
 
 def crawl_seconds(update_at: Column) -> Column:

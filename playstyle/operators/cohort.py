@@ -82,8 +82,13 @@ def explode_games(players: DataFrame, column: str = "gs") -> DataFrame:
 
 
 def cs_per_minute(games: DataFrame) -> DataFrame:
-    """Per-game creep score per minute, exact and rounded half up to 2 places."""
-    return games.select("sid", "gid", "cs", "length", cs_rate(F.col("cs"), F.col("length")).alias("cs_per_min"))
+    """Per-game creep score per minute, exact and rounded half up to 2 places.
+
+    A rate of ten thousand million or more, which only a corrupt game has, is beyond the
+    column's type and becomes NULL; the totals count it exactly.
+    """
+    rate = cs_rate(F.col("cs"), F.col("length")).try_cast("decimal(12,2)")
+    return games.select("sid", "gid", "cs", "length", rate.alias("cs_per_min"))
 
 
 def invalid_reason(fields=S.GAME_FIELDS) -> Column:

@@ -28,7 +28,7 @@ def totals_aggregates():
         F.sum("death").alias("death_sum"),
         F.sum("assist").alias("assist_sum"),
         F.sum("wards").alias("wards_sum"),
-        F.sum("cs_per_min").alias("rate_sum"),
+        F.sum("cs_per_min").cast(S.RATE_SUM).alias("rate_sum"),
         F.count(F.lit(1)).alias("n_games"),
     ]
 

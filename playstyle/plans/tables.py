@@ -14,7 +14,7 @@ from playstyle.operators import cohort as C
 from playstyle.operators import features as FT
 from playstyle.operators import reports as R
 from playstyle.plans import inputs as I
-from playstyle.session import run_dir
+from playstyle.session import run_dir, stored
 
 
 def scan_player_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +57,15 @@ def cs_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_game_rows(
     spark: SparkSession, data_dir: str, on_invalid: str = "drop", quarantine_path: str | None = None
 ) -> DataFrame:
-    """Valid cohort games; the others are written to ``quarantine_path`` (by default a fresh folder) or fail the run."""
+    """Valid cohort games; the others are written to ``quarantine_path`` (by default a fresh folder) or fail the run.
+
+    The flat games are stored first, so that the documents are read once for both.
+    """
+    games = I.cohort_games(spark, data_dir)
     if on_invalid == "drop":
-        invalid_game_report(spark, data_dir, quarantine_path)
-    return C.typed_game_rows(I.cohort_games(spark, data_dir), on_invalid)
+        games = stored(games, "cohort_games")
+        C.invalid_game_report(games).write.mode("overwrite").parquet(quarantine_path or run_dir(spark, "quarantine"))
+    return C.typed_game_rows(games, on_invalid)
 
 
 def invalid_game_report(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:

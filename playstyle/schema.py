@@ -106,12 +106,13 @@ EXPORT_DOCUMENT = StructType(
 )
 EXPORT_REJECT = _fields(("line_id", LongType()), ("export_file", StringType()), ("reason", StringType()))
 REJECTED_GAME = _fields(("sid", StringType()), ("gid", StringType()), ("reason", StringType()))
+RATE_SUM = DecimalType(22, 2)
 _SUMS = (
     ("kill_sum", LongType()),
     ("death_sum", LongType()),
     ("assist_sum", LongType()),
     ("wards_sum", LongType()),
-    ("rate_sum", DecimalType(22, 2)),
+    ("rate_sum", RATE_SUM),
 )
 PLAYER_TOTALS = _fields(("sid", StringType()), *_SUMS, ("n_games", LongType()))
 SNAPSHOT_FEATURES = _fields(

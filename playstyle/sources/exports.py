@@ -110,7 +110,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.trim(F.col("line"), F.lit(" \t\r\n\f"))
     # The line is parsed inside a list that ends with its length.  Text after the first
-    # object either breaks the list or moves the length to another place.
+    # object either breaks the list or makes it longer than two.
     listed = F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]"))
     parsed = lines.select("line_id", "export_file", text.alias("_text"), F.try_parse_json(listed).alias("_list"))
     parsed = parsed.select(
@@ -118,7 +118,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "export_file",
         "_text",
         F.try_variant_get("_list", "$[0]", "variant").alias("_v"),
-        F.coalesce(F.try_variant_get("_list", "$[1]", "int") == F.length("_text"), F.lit(False)).alias("_whole"),
+        (F.try_variant_get("_list", "$[1]", "variant").isNotNull() & F.try_variant_get("_list", "$[2]", "variant").isNull()).alias("_whole"),
     )
     doc = F.col("_v")
     fields = parsed.select(
