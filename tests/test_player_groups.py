@@ -30,6 +30,36 @@ def test_one_game_id_shared_by_thousands(spark, scratch_dir):
     assert [tuple(r) for r in HI.players_met_repeatedly(spark, scratch_dir).collect()] == [("a", "b", 2, 1.0, 1.0)]
 
 
+def brute_groups(played, min_players, min_games):
+    """Every set of players that is the whole company of at least ``min_games`` games."""
+    games = {}
+    for sid, gids in played:
+        for gid in gids:
+            games.setdefault(gid, set()).add(sid)
+    sets = todo = {frozenset(g) for g in games.values()}
+    while todo:
+        todo = {a & frozenset(g) for a in todo for g in games.values()} - sets
+        sets = sets | todo
+    for players in sets:
+        shared = sum(players <= g for g in games.values())
+        if len(players) >= min_players and shared >= min_games:
+            yield tuple(sorted(players)), len(players), shared
+
+
+def test_regular_groups_match_brute_force(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(HI, "CROWD", 9)
+    rnd = random.Random(6)
+    together = [rnd.sample(range(14), rnd.randint(3, 8)) for _ in range(6)]
+    games = [{*rnd.choice(together), *rnd.choice(together)[:2], *rnd.sample(range(30), 2)} for _ in range(40)]
+    played = [(f"p{i}", [f"g{j}" for j, g in enumerate(games) if i in g] + ["crowded", "all"]) for i in range(30)]
+    write_played(spark, scratch_dir, [*played, *played[:5], ("alone", ["x"])])
+    for players, shared in ((3, 3), (2, 4)):
+        expected = sorted(brute_groups(played, players, shared))
+        got = HI.regular_groups(spark, scratch_dir, players, shared).collect()
+        assert sorted((tuple(r.players), r.n_players, r.n_games) for r in got) == expected and len(expected) > 10
+    assert HI.regular_groups(spark, scratch_dir, 3, 1000).count() == 0
+
+
 def test_components_of_chains_hubs_and_odd_links(spark):
     chain = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(70)]
     hub = [("h500", f"h{i:03d}") for i in range(500)]
