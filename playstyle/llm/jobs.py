@@ -92,9 +92,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document is like the texts labelled as good than like the whole corpus."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    good = table(spark, data_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True))
-    # The labels grow with the corpus, so they are joined by a shuffle at every size.
-    return lm.score_documents(docs.join(good.hint("merge"), "doc_id", "left"), F.col("good")).drop("text", "good")
+    good = table(spark, data_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
+    return lm.score_documents(docs, members=good).drop("text")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

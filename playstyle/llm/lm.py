@@ -3,7 +3,8 @@
 Both models are interpolated bigram models over one vocabulary, so that their losses
 can be compared token by token.  Words and pairs of words are told apart by 63-bit
 hashes and counted exactly.  The counts grow with the corpus and stay distributed:
-documents are dealt into chunks, and each chunk gets the counts of what occurs in it.
+documents are dealt into chunks, each chunk counts its own keys, and gets back the whole
+counts of those that occur elsewhere too.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,46 +31,89 @@ CHUNK_BYTES = 1 << 24
 ALL_WORDS = 0
 
 SCORES = ("n_tokens", "target_loss", "background_loss", "score")
-COUNTS = "key long, n_target long, n_background long"
+#: Counts of the keys of one chunk that fall into one part of all possible keys, packed.
+COUNTS = "part long, chunk long, keys binary, n_target binary, n_background binary"
 
 
 def word_keys(text: str | None) -> np.ndarray:
     """Key of each word; these are even."""
-    return (word_hashes(text) & ~np.uint64(1)).view(np.int64)
+    return word_hashes(text) & ~np.uint64(1)
 
 
 def pair_keys(words: np.ndarray) -> np.ndarray:
     """Key of each pair of neighbours among ``words``; these are odd."""
-    words = words.view(np.uint64)
-    return (mix(words[:-1] * BASE + words[1:]) | np.uint64(1)).view(np.int64)
+    return mix(words[:-1] * BASE + words[1:]) | np.uint64(1)
 
 
 def _tally(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The keys in ``texts`` in ascending order and how often each occurs."""
+    """The keys in ``texts``, ascending and beginning with ``ALL_WORDS``, and how often each occurs."""
     words = [word_keys(text.as_py()) for text in texts]
-    keys, counts = np.unique(np.concatenate([np.empty(0, np.int64), *words, *map(pair_keys, words)]), return_counts=True)
-    return np.append(keys, ALL_WORDS), np.append(counts, sum(map(len, words)))
+    keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *words, *map(pair_keys, words)]), return_counts=True)
+    return np.append(np.uint64(ALL_WORDS), keys), np.append(sum(map(len, words)), counts)
 
 
-def count_texts(texts: DataFrame, model: str) -> DataFrame:
-    """Counts of the keys in column ``text`` for one model, added up within each batch only."""
+def _pack(values: np.ndarray) -> bytes:
+    """Ascending keys or small counts as bytes, ordered so that they compress well: the first byte of each, then the second ..."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel().astype(np.uint64)
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data), dtype=np.uint64)
+
+
+def _parts(chunk: int, keys: np.ndarray, counts: tuple[np.ndarray, np.ndarray], parts: int) -> pa.Table:
+    """Rows of ``COUNTS`` for the keys of one chunk."""
+    borders = np.searchsorted(keys, np.array([i * (1 << 64) // parts for i in range(parts)], np.uint64))
+    rows = [(i, a, b) for i, (a, b) in enumerate(zip(borders, [*borders[1:], len(keys)], strict=True)) if a < b]
+    columns = [[i for i, _, _ in rows], [chunk] * len(rows), [_pack_keys(keys[a:b]) for _, a, b in rows]]
+    columns += [[_pack(n[a:b]) for _, a, b in rows] for n in counts]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [c.split()[0] for c in COUNTS.split(", ")])
+
+
+def count_texts(texts: DataFrame, model: str, parts: int) -> DataFrame:
+    """Counts of the keys in column ``text`` for one model, added up within each batch only and of no chunk (-1)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, counts = _tally(batch.column(0))
             none = np.zeros_like(counts)
-            own = (counts, none) if model == "target" else (none, counts)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, *own)], ["key", "n_target", "n_background"])
+            yield from _parts(-1, keys, (counts, none) if model == "target" else (none, counts), parts).to_batches()
 
     return texts.select("text").mapInArrow(count, COUNTS)
 
 
+def _add_up(group: pa.Table) -> pa.Table:
+    """For each chunk, the whole counts of those keys that are counted elsewhere too."""
+    rows = group.to_pylist()
+    keys = [_unpack_keys(r["keys"]) for r in rows]
+    every, place = np.unique(np.concatenate(keys), return_inverse=True)
+    own = {n: np.concatenate([_unpack(r[n]) for r in rows]) for n in ("n_target", "n_background")}
+    whole = {n: np.bincount(place, weights=counts, minlength=len(every)).astype(np.uint64)[place] for n, counts in own.items()}
+    more = (whole["n_target"] != own["n_target"]) | (whole["n_background"] != own["n_background"])
+    ends = np.cumsum([0, *map(len, keys)])
+    found = []
+    for row, own_keys, a, b in zip(rows, keys, ends[:-1], ends[1:], strict=True):
+        at = more[a:b]
+        if row["chunk"] >= 0 and at.any():
+            found.append(row | {"keys": _pack_keys(own_keys[at])} | {n: _pack(counts[a:b][at]) for n, counts in whole.items()})
+    return pa.Table.from_pylist(found, group.schema)
+
+
 def measure(texts: DataFrame) -> tuple[int, int]:
     """(number of different words, bytes) of column ``text``."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.unique(np.concatenate([np.empty(0, np.int64), *(word_keys(text.as_py()) for text in batch.column(0))]))
+            found = np.unique(np.concatenate([np.empty(0, np.uint64), *(word_keys(text.as_py()) for text in batch.column(0))])).view(np.int64)
             size = np.zeros_like(found)
             size[:1] = batch.nbytes
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(size)], ["key", "size"])
@@ -90,12 +135,17 @@ def mean_loss(words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int)
     return float(-np.log(chance).mean())
 
 
-def score_documents(docs: DataFrame, target: DataFrame | Column, background: DataFrame | None = None) -> DataFrame:
+def score_documents(
+    docs: DataFrame, target: DataFrame | Column | None = None, background: DataFrame | None = None, members: DataFrame | None = None
+) -> DataFrame:
     """``docs`` with ``n_tokens``, the mean loss per token under both models, and ``score``, their difference.
 
     ``score`` is the target's loss minus the background's: the lower, the more a document
-    is like the texts of ``target``, a table or a condition on ``docs``.  The background
-    model is trained on ``background``, by default all of ``docs``.
+    is like the target's texts.  Those are the texts of ``target``, a table or a condition
+    on ``docs``, or the documents whose ``doc_id`` is in the table ``members``.  The
+    background model is trained on ``background``, by default all of ``docs``.  A document
+    of ``docs`` that belongs to the target is scored as if the target had not counted it,
+    so that its score can be compared with others.
 
     Texts without words have no losses and a null score; null texts count as empty;
     repeated rows score alike; an empty target or table is allowed; columns of ``docs``
@@ -110,42 +160,69 @@ def score_documents(docs: DataFrame, target: DataFrame | Column, background: Dat
     for other in others.values():
         texts = texts.union(other.select("text"))
     vocabulary, size = measure(texts)
+    parts = size // CHUNK_BYTES + 1
 
-    # Dealt by their content, the documents of a chunk are the same whenever they are read.
+    # Dealt by their content, or by the id that members share, the documents of a chunk are the same whenever they are read.
     content = [F.col(name) for name, kind in docs.dtypes if "map<" not in kind and name != in_target]
-    dealt = docs.withColumn(chunk, F.pmod(F.xxhash64(*content), F.lit(size // CHUNK_BYTES + 1)))
+    deal = lambda columns: F.pmod(F.xxhash64(*columns), F.lit(parts))
+    if members is None:
+        members, dealt = docs.sparkSession.createDataFrame([], "chunk long, member long"), docs.withColumn(chunk, deal(content))
+    else:
+        member = F.col("doc_id").cast("long")
+        members, dealt = (members.select(deal([member]).alias("chunk"), member.alias("member")), docs.withColumn(chunk, deal([member])))
+        members = members.dropna().distinct()
     in_background = background is None
 
-    def count(group: pa.Table) -> pa.Table:
+    def is_target(group: pa.Table, marks: pa.Table) -> np.ndarray:
+        found = group[in_target].to_numpy()
+        marked = marks["member"].drop_null()
+        return found | pc.is_in(group["doc_id"].cast(pa.int64()), marked.combine_chunks()).to_numpy() if len(marked) else found
+
+    def own_counts(group: pa.Table, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys, counts = _tally(group["text"])
-        chosen_keys, chosen_counts = _tally(group["text"].filter(group[in_target]))
         n_target = np.zeros_like(counts)
-        n_target[np.searchsorted(keys[:-1], chosen_keys[:-1])] = chosen_counts[:-1]
-        n_target[-1] = chosen_counts[-1]
-        at = np.full(len(keys), group[chunk][0].as_py())
-        return pa.table({"chunk": at, "key": keys, "n_target": n_target, "n_background": counts * in_background})
+        chosen_keys, chosen_counts = _tally(group["text"].filter(pa.array(chosen)))
+        n_target[np.searchsorted(keys, chosen_keys)] = chosen_counts
+        return keys, n_target, counts * in_background
+
+    def count(group: pa.Table, marks: pa.Table) -> pa.Table:
+        if not group.num_rows:
+            return _parts(0, np.empty(0, np.uint64), (np.empty(0, np.int64),) * 2, parts)
+        keys, *counts = own_counts(group, is_target(group, marks))
+        return _parts(group[chunk][0].as_py(), keys, counts, parts)
 
     def score(group: pa.Table, counted: pa.Table) -> pa.Table:
-        order = np.argsort(counted["key"].to_numpy())
-        keys, *models = (counted[name].to_numpy()[order] for name in ("key", "n_target", "n_background"))
-        totals = [int(n[np.searchsorted(keys, ALL_WORDS)]) for n in models]
+        chosen = is_target(group, counted)
+        keys, *models = own_counts(group, chosen)
+        for row in counted.filter(counted["keys"].is_valid()).to_pylist():
+            at = np.searchsorted(keys, _unpack_keys(row["keys"]))
+            for n, name in zip(models, ("n_target", "n_background"), strict=True):
+                n[at] = _unpack(row[name])
         sizes, losses = [], []
-        for text in group["text"]:
+        for text, own in zip(group["text"], chosen, strict=True):
             words = word_keys(text.as_py())
-            at, pairs_at = np.searchsorted(keys, words), np.searchsorted(keys, pair_keys(words))
+            pairs = pair_keys(words)
+            at, pairs_at = np.searchsorted(keys, words), np.searchsorted(keys, pairs)
             sizes.append(len(words))
-            losses.append([mean_loss(n[at], n[pairs_at], total, vocabulary) if len(words) else None for n, total in zip(models, totals, strict=True)])
+            loss = []
+            for n, counted_here in zip(models, (own, False), strict=True):
+                seen, total = [n[at], n[pairs_at]], int(n[0])
+                if counted_here:
+                    for i, found in enumerate((words, pairs)):
+                        _, place, times = np.unique(found, return_inverse=True, return_counts=True)
+                        seen[i] = seen[i] - times[place]
+                    total -= len(words)
+                loss.append(mean_loss(*seen, total, vocabulary) if len(words) else None)
+            losses.append(loss)
         near, far = (pa.array([x[i] for x in losses], pa.float64()) for i in range(2))
         gap = pa.array([None if a is None else a - b for a, b in losses], pa.float64())
         kept = group.select(kept_columns)
         return pa.table([*kept.columns, pa.array(sizes, pa.int64()), near, far, gap], names=[*kept_columns, *SCORES])
 
-    counts = dealt.groupBy(chunk).applyInArrow(count, f"chunk long, {COUNTS}")
+    counts = dealt.groupBy(chunk).cogroup(members.groupBy("chunk")).applyInArrow(count, COUNTS)
     for model, other in others.items():
-        counts = counts.unionByName(count_texts(other, model), allowMissingColumns=True)
-    # A key has one row for each chunk it occurs in, however common it is.
-    everywhere = Window.partitionBy("key")
-    counted = counts.select("chunk", "key", *(F.sum(n).over(everywhere).alias(n) for n in ("n_target", "n_background"))).filter("chunk IS NOT NULL")
+        counts = counts.union(count_texts(other, model, parts))
+    counted = counts.groupBy("part").applyInArrow(_add_up, COUNTS).drop("part").unionByName(members, allowMissingColumns=True)
     result = docs.drop(in_target)
     kept_columns = result.columns
     kinds = dict(zip(SCORES, (T.LongType(), T.DoubleType(), T.DoubleType(), T.DoubleType()), strict=True))

@@ -235,6 +235,21 @@ def test_language_model_losses_match_exact_counts(spark):
             assert got[i]["target_loss"] == pytest.approx(loss(split[i], [split[j] for j in good]))
 
 
+def test_documents_of_the_target_do_not_count_themselves(spark, monkeypatch):
+    rnd = random.Random(7)
+    texts = [" ".join(f"w{rnd.randrange(60)}" for _ in range(rnd.randrange(40))) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    good = docs.filter("doc_id % 3 = 0")
+    monkeypatch.setattr(lm, "CHUNK_BYTES", 2000)
+    by_id = {r["doc_id"]: r for r in lm.score_documents(docs, members=good.select("doc_id").union(good.select("doc_id"))).collect()}
+    by_column = {r["doc_id"]: r for r in lm.score_documents(docs, docs.doc_id % 3 == 0).collect()}
+    assert len(by_id) == len(by_column) == 200
+    for i in (0, 3, 30, 50):
+        apart = lm.score_documents(docs.filter(docs.doc_id == i), good.filter(good.doc_id != i), docs).first()
+        for found in (by_id[i], by_column[i]):
+            assert found["target_loss"] == pytest.approx(apart["target_loss"]) and found["background_loss"] == pytest.approx(apart["background_loss"])
+
+
 def test_empty_table(spark, scratch_dir):
     empty = spark.createDataFrame([], DOCS)
     assert quality.judge(empty).count() == mixing.mix_sources(empty).count() == secrets.find_secrets(empty).count() == 0
