@@ -45,11 +45,29 @@ def pair_keys(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * BASE + words[1:]) | np.uint64(1)
 
 
-def _tally(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The keys in ``texts``, ascending and beginning with ``ALL_WORDS``, and how often each occurs."""
-    words = [word_keys(text.as_py()) for text in texts]
-    keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *words, *map(pair_keys, words)]), return_counts=True)
-    return np.append(np.uint64(ALL_WORDS), keys), np.append(sum(map(len, words)), counts)
+class Keys:
+    """The different keys in some texts, ascending and beginning with ``ALL_WORDS``, and where each text has them."""
+
+    def __init__(self, texts: pa.ChunkedArray | pa.Array):
+        words = [word_keys(text.as_py()) for text in texts]
+        self.lengths = np.array([len(w) for w in words], np.int64)
+        found, place = np.unique(np.concatenate([np.empty(0, np.uint64), *words, *map(pair_keys, words)]), return_inverse=True)
+        self.keys = np.append(np.uint64(ALL_WORDS), found)
+        self.words, self.pairs = np.split(place + 1, [self.lengths.sum()])
+
+    def counts(self, chosen: np.ndarray | None = None) -> np.ndarray:
+        """How often each key occurs in all texts, or in the ``chosen`` ones."""
+        chosen = np.ones(len(self.lengths), bool) if chosen is None else chosen
+        words = self.words[np.repeat(chosen, self.lengths)]
+        pairs = self.pairs[np.repeat(chosen, np.maximum(self.lengths - 1, 0))]
+        counts = np.bincount(words, minlength=len(self.keys)) + np.bincount(pairs, minlength=len(self.keys))
+        counts[0] = len(words)
+        return counts
+
+    def of_texts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places in ``keys`` of each text's words and pairs."""
+        ends = np.cumsum(self.lengths)[:-1], np.cumsum(np.maximum(self.lengths - 1, 0))[:-1]
+        return zip(np.split(self.words, ends[0]), np.split(self.pairs, ends[1]), strict=True)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -84,9 +102,10 @@ def count_texts(texts: DataFrame, model: str, parts: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = _tally(batch.column(0))
+            found = Keys(batch.column(0))
+            counts = found.counts()
             none = np.zeros_like(counts)
-            yield from _parts(-1, keys, (counts, none) if model == "target" else (none, counts), parts).to_batches()
+            yield from _parts(-1, found.keys, (counts, none) if model == "target" else (none, counts), parts).to_batches()
 
     return texts.select("text").mapInArrow(count, COUNTS)
 
@@ -178,46 +197,37 @@ def score_documents(
         marked = marks["member"].drop_null()
         return found | pc.is_in(group["doc_id"].cast(pa.int64()), marked.combine_chunks()).to_numpy() if len(marked) else found
 
-    def own_counts(group: pa.Table, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, counts = _tally(group["text"])
-        n_target = np.zeros_like(counts)
-        chosen_keys, chosen_counts = _tally(group["text"].filter(pa.array(chosen)))
-        n_target[np.searchsorted(keys, chosen_keys)] = chosen_counts
-        return keys, n_target, counts * in_background
-
     def count(group: pa.Table, marks: pa.Table) -> pa.Table:
         if not group.num_rows:
             return _parts(0, np.empty(0, np.uint64), (np.empty(0, np.int64),) * 2, parts)
-        keys, *counts = own_counts(group, is_target(group, marks))
-        return _parts(group[chunk][0].as_py(), keys, counts, parts)
+        found = Keys(group["text"])
+        counts = found.counts(is_target(group, marks)), found.counts() * in_background
+        return _parts(group[chunk][0].as_py(), found.keys, counts, parts)
 
     def score(group: pa.Table, counted: pa.Table) -> pa.Table:
         chosen = is_target(group, counted)
-        keys, *models = own_counts(group, chosen)
+        found = Keys(group["text"])
+        models = found.counts(chosen), found.counts() * in_background
         for row in counted.filter(counted["keys"].is_valid()).to_pylist():
-            at = np.searchsorted(keys, _unpack_keys(row["keys"]))
+            at = np.searchsorted(found.keys, _unpack_keys(row["keys"]))
             for n, name in zip(models, ("n_target", "n_background"), strict=True):
                 n[at] = _unpack(row[name])
-        sizes, losses = [], []
-        for text, own in zip(group["text"], chosen, strict=True):
-            words = word_keys(text.as_py())
-            pairs = pair_keys(words)
-            at, pairs_at = np.searchsorted(keys, words), np.searchsorted(keys, pairs)
-            sizes.append(len(words))
+        losses = []
+        for places, own in zip(found.of_texts(), chosen, strict=True):
             loss = []
             for n, counted_here in zip(models, (own, False), strict=True):
-                seen, total = [n[at], n[pairs_at]], int(n[0])
+                seen, total = [n[at] for at in places], n[0]
                 if counted_here:
-                    for i, found in enumerate((words, pairs)):
-                        _, place, times = np.unique(found, return_inverse=True, return_counts=True)
+                    for i, at in enumerate(places):
+                        _, place, times = np.unique(at, return_inverse=True, return_counts=True)
                         seen[i] = seen[i] - times[place]
-                    total -= len(words)
-                loss.append(mean_loss(*seen, total, vocabulary) if len(words) else None)
+                    total = total - len(places[0])
+                loss.append(mean_loss(*seen, int(total), vocabulary) if len(places[0]) else None)
             losses.append(loss)
         near, far = (pa.array([x[i] for x in losses], pa.float64()) for i in range(2))
         gap = pa.array([None if a is None else a - b for a, b in losses], pa.float64())
         kept = group.select(kept_columns)
-        return pa.table([*kept.columns, pa.array(sizes, pa.int64()), near, far, gap], names=[*kept_columns, *SCORES])
+        return pa.table([*kept.columns, pa.array(found.lengths), near, far, gap], names=[*kept_columns, *SCORES])
 
     counts = dealt.groupBy(chunk).cogroup(members.groupBy("chunk")).applyInArrow(count, COUNTS)
     for model, other in others.items():
