@@ -26,7 +26,7 @@ PAIR_SHARE = 0.5
 #: Added to each word's count, so that no word is impossible.
 SMOOTHING = 0.5
 #: About how many bytes of text are scored at once.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 22
 #: The key under which the number of all words is counted.
 ALL_WORDS = 0
 
