@@ -3,8 +3,8 @@
 Both models are interpolated bigram models over one vocabulary, so that their losses
 can be compared token by token.  Words and pairs of words are told apart by 63-bit
 hashes and counted exactly.  The counts grow with the corpus and stay distributed:
-documents are dealt into chunks, each chunk counts its own keys, and gets back the whole
-counts of those that occur elsewhere too.
+documents are dealt into chunks, each chunk counts its own keys, and gets back their whole
+counts.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ PAIR_SHARE = 0.5
 #: Added to each word's count, so that no word is impossible.
 SMOOTHING = 0.5
 #: About how many bytes of text are scored at once.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 23
 #: The key under which the number of all words is counted.
 ALL_WORDS = 0
 
@@ -111,19 +111,16 @@ def count_texts(texts: DataFrame, model: str, parts: int) -> DataFrame:
 
 
 def _add_up(group: pa.Table) -> pa.Table:
-    """For each chunk, the whole counts of those keys that are counted elsewhere too."""
+    """For each chunk, the whole counts of its keys in their order; the chunk knows the keys themselves."""
     rows = group.to_pylist()
     keys = [_unpack_keys(r["keys"]) for r in rows]
     every, place = np.unique(np.concatenate(keys), return_inverse=True)
-    own = {n: np.concatenate([_unpack(r[n]) for r in rows]) for n in ("n_target", "n_background")}
-    whole = {n: np.bincount(place, weights=counts, minlength=len(every)).astype(np.uint64)[place] for n, counts in own.items()}
-    more = (whole["n_target"] != own["n_target"]) | (whole["n_background"] != own["n_background"])
-    ends = np.cumsum([0, *map(len, keys)])
-    found = []
-    for row, own_keys, a, b in zip(rows, keys, ends[:-1], ends[1:], strict=True):
-        at = more[a:b]
-        if row["chunk"] >= 0 and at.any():
-            found.append(row | {"keys": _pack_keys(own_keys[at])} | {n: _pack(counts[a:b][at]) for n, counts in whole.items()})
+    places = np.split(place, np.cumsum([len(k) for k in keys])[:-1])
+    whole = {}
+    for n in ("n_target", "n_background"):
+        counts = np.concatenate([_unpack(r[n]) for r in rows])
+        whole[n] = np.bincount(place, weights=counts, minlength=len(every))
+    found = [r | {"keys": None} | {n: _pack(counts[at]) for n, counts in whole.items()} for r, at in zip(rows, places, strict=True) if r["chunk"] >= 0]
     return pa.Table.from_pylist(found, group.schema)
 
 
@@ -207,11 +204,8 @@ def score_documents(
     def score(group: pa.Table, counted: pa.Table) -> pa.Table:
         chosen = is_target(group, counted)
         found = Keys(group["text"])
-        models = found.counts(chosen), found.counts() * in_background
-        for row in counted.filter(counted["keys"].is_valid()).to_pylist():
-            at = np.searchsorted(found.keys, _unpack_keys(row["keys"]))
-            for n, name in zip(models, ("n_target", "n_background"), strict=True):
-                n[at] = _unpack(row[name])
+        rows = sorted(counted.filter(counted["part"].is_valid()).to_pylist(), key=lambda row: row["part"])
+        models = [np.concatenate([_unpack(row[n]) for row in rows]).astype(np.int64) for n in ("n_target", "n_background")]
         losses = []
         for places, own in zip(found.of_texts(), chosen, strict=True):
             loss = []
@@ -232,7 +226,7 @@ def score_documents(
     counts = dealt.groupBy(chunk).cogroup(members.groupBy("chunk")).applyInArrow(count, COUNTS)
     for model, other in others.items():
         counts = counts.union(count_texts(other, model, parts))
-    counted = counts.groupBy("part").applyInArrow(_add_up, COUNTS).drop("part").unionByName(members, allowMissingColumns=True)
+    counted = counts.groupBy("part").applyInArrow(_add_up, COUNTS).drop("keys").unionByName(members, allowMissingColumns=True)
     result = docs.drop(in_target)
     kept_columns = result.columns
     kinds = dict(zip(SCORES, (T.LongType(), T.DoubleType(), T.DoubleType(), T.DoubleType()), strict=True))
