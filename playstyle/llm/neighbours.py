@@ -34,14 +34,14 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & (size > 0), F.lit(False))
 
 
-def visit_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wanted: float) -> list[tuple[int, int]]:
+def visit_cells(first: np.ndarray, second: np.ndarray, held: list[list[int]], wanted: float) -> list[tuple[int, int]]:
     """Cells in the order of ``first[i] + second[j]`` until they hold ``wanted`` entries.
 
     ``first`` and ``second`` are a query's distances to the centroids of each half;
-    ``counts[i, j]`` is the size of a cell.
+    ``held[i][j]`` is the size of a cell.
     """
     by_first, by_second = np.argsort(first, kind="stable").tolist(), np.argsort(second, kind="stable").tolist()
-    a, b, held = first[by_first].tolist(), second[by_second].tolist(), counts.tolist()
+    a, b = first[by_first].tolist(), second[by_second].tolist()
     heap, cells, found = [(a[0] + b[0], 0, 0)], [], 0
     while heap and found < wanted:
         _, i, j = heappop(heap)
@@ -78,14 +78,21 @@ def _rank_block(queries: pa.Table, rows: pa.Table, k: int) -> Iterator[tuple[np.
     vectors = np.stack(rows["vector"].to_numpy()).astype(np.float64)
     # Equal vectors share one product, so that their scores tie exactly.
     different, which = np.unique(vectors, axis=0, return_inverse=True)
+    once = np.sort(np.unique(np.stack([ids, which.reshape(-1)]), axis=1, return_index=True)[1])
+    ids, cells, vectors, which = ids[once], cells[once], vectors[once], which.reshape(-1)[once]
+    members = [(cell, np.flatnonzero(cells == cell)) for cell in np.unique(cells).tolist()]
     step = max(1, (1 << 21) // len(ids))
     for at in range(0, len(queries), step):
         part = queries.slice(at, step)
         query_ids = part["vec_id"].to_numpy()
         wanted = np.stack(part["vector"].to_numpy()).astype(np.float64)
-        visited = (part["seconds"].to_numpy()[:, None] >> cells[None, :]) & 1
-        scores = (wanted @ different.T)[:, which.reshape(-1)]
-        scores[(visited == 0) | (query_ids[:, None] == ids[None, :])] = -math.inf
+        visits = np.frombuffer(b"".join(part["seconds"].to_pylist()), np.uint8).reshape(len(part), -1)
+        scores = np.full((len(part), len(ids)), -math.inf)
+        for cell, here in members:
+            visitors = np.flatnonzero(visits[:, cell >> 3] >> (cell & 7) & 1)
+            values, place = np.unique(which[here], return_inverse=True)
+            scores[np.ix_(visitors, here)] = (wanted[visitors] @ different[values].T)[:, place.reshape(-1)]
+        scores[query_ids[:, None] == ids[None, :]] = -math.inf
         q, r = np.nonzero(_best(scores, k))
         yield query_ids[q], ids[r], (wanted[q] * vectors[r]).sum(axis=1)
 
@@ -95,16 +102,17 @@ def nearest_neighbours(
     is_query: Column,
     k: int = 20,
     share: float = 0.7,
-    centroids: int = 32,
+    centroids: int | None = None,
     sample_rows: int = 20_000,
     seed: int = 7,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query row its ``k`` nearest other rows found.
 
-    ``vectors`` has vec_id (unique) and embedding; ``is_query`` says which rows are
-    queries.  All rows are indexed.  ``share`` is the part of the index that a query
+    ``vectors`` has vec_id and embedding; ``is_query`` says which rows are queries.  All rows are indexed.  ``share`` is the part of the index that a query
     looks at; vectors without much structure need a large one for a good recall.
-    ``centroids`` per half (63 at most) are fitted on about ``sample_rows`` rows.
+    ``centroids`` per half are fitted on about ``sample_rows`` rows.  By default their
+    number is the fourth root of the number of rows, 32 at least, so that the cells
+    grow with its square root.
     Scores are inner products in double precision, ties go to the smaller vec_id.
 
     Queries and rows meet in a grid of blocks for each centroid of the first half, so
@@ -112,20 +120,21 @@ def nearest_neighbours(
     ``k`` rows from each block at most.  What reaches Spark's driver are the centroids
     and the number of rows in each cell.
 
-    Null and zero vectors, those with null or non-finite components, and those of
-    another length than most take no part.  With fewer than ``k`` candidates all are
+    Null and zero vectors and those with null or non-finite components take no part.
+    A vector shorter than the longest one counts as if zeros followed it.  Repeated
+    rows count once; different vectors under one vec_id are candidates of their own,
+    and as queries they share one list.  With fewer than ``k`` candidates all are
     returned, and an empty table gives no rows.  Further columns are ignored.
     """
-    if not 1 <= centroids <= 63:
-        raise ValueError("centroids must lie between 1 and 63")
     spark = vectors.sparkSession
     good = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), is_query.alias("is_query")).filter(usable(F.col("vector")))
-    lengths = good.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").limit(1).collect()
-    result = "query_id long, rank int, vec_id long, score double"
-    if not lengths or lengths[0]["length"] < 2:
-        return spark.createDataFrame([], result)
-    length, total = lengths[0]
-    good = good.filter(F.size("vector") == length)
+    longest, total = good.agg(F.max(F.size("vector")), F.count("*")).first()
+    if not total:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    length = max(longest, 2)
+    centroids = centroids or max(32, math.ceil(total**0.25))
+    zeros = F.array_repeat(F.lit(0), F.lit(length) - F.size("vector")).cast(good.schema["vector"].dataType)
+    good = good.withColumn("vector", F.when(F.size("vector") == length, F.col("vector")).otherwise(F.concat("vector", zeros)))
     half = length // 2
     sample = good.select("vector").sample(min(1.0, sample_rows / total), seed).cache()
     if sample.isEmpty():
@@ -150,28 +159,28 @@ def nearest_neighbours(
         counts[first, second] = different
         rows_of[first] += rows
     n_queries = good.filter("is_query").count()
-    wanted = max(k + 1, share * counts.sum())
+    wanted, held_by = max(k + 1, share * counts.sum()), counts.tolist()
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, firsts, seconds, vectors = [], [], [], []
             for name, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False), strict=True):
                 x = vector.astype(np.float64)
-                visited: dict[int, int] = {}
-                for i, j in visit_cells(-(books[0] @ x[:half]), -(books[1] @ x[half:]), counts, wanted):
-                    visited[i] = visited.get(i, 0) | 1 << j
+                visited: dict[int, bytearray] = {}
+                for i, j in visit_cells(-(books[0] @ x[:half]), -(books[1] @ x[half:]), held_by, wanted):
+                    visited.setdefault(i, bytearray(len(books[1]) // 8 + 1))[j >> 3] |= 1 << (j & 7)
                 ids += [name] * len(visited)
                 firsts += visited
-                seconds += visited.values()
+                seconds += map(bytes, visited.values())
                 vectors += [vector] * len(visited)
             kind = batch.schema.field("vector").type
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(vectors, kind), pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64())],
+                [pa.array(ids, pa.int64()), pa.array(vectors, kind), pa.array(firsts, pa.int64()), pa.array(seconds, pa.binary())],
                 ["vec_id", "vector", "first", "seconds"],
             )
 
     kind = good.schema["vector"].dataType.simpleString()
-    probes = good.filter("is_query").select("vec_id", "vector").mapInArrow(traverse, f"vec_id long, vector {kind}, first long, seconds long")
+    probes = good.filter("is_query").select("vec_id", "vector").mapInArrow(traverse, f"vec_id long, vector {kind}, first long, seconds binary")
     row_blocks = F.array(*(F.lit(max(1, math.ceil(n / BLOCK_ROWS))) for n in rows_of.tolist()))
     query_blocks = max(1, math.ceil(n_queries / BLOCK_ROWS))
     blocks_here = F.get(row_blocks, F.col("first").cast("int"))
@@ -189,7 +198,7 @@ def nearest_neighbours(
 
     grid = ("first", "row_block", "query_block")
     found = query_side.groupBy(*grid).cogroup(row_side.groupBy(*grid)).applyInArrow(rank, "query_id long, vec_id long, score double")
-    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id", "score"))), 1, k)
+    best = F.slice(F.sort_array(F.collect_set(F.struct((-F.col("score")).alias("order"), "vec_id", "score"))), 1, k)
     return (
         found.groupBy("query_id")
         .agg(best.alias("best"))

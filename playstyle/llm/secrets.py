@@ -7,6 +7,7 @@ example from documentation, while a value that stays with one owner looks live.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,34 @@ KINDS = (
 
 MASK = "<secret>"
 
+#: No text has a position beyond this.
+LAST = (1 << 31) - 1
+#: Opens a text in UTF-32, which has four bytes for each code point.
+WIDE_MARK = bytearray((0, 0, 0xFE, 0xFF))
+
+
+SPANS = "array<struct<start:int,order:int,end:int,value:string>>"
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it.
+
+    Every pass combines elements twice as far apart as the last one did, so the work
+    grows with the number of elements times its logarithm.
+    """
+
+    def passes(array: Column) -> Column:
+        apart = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(array) + 1)).cast("int")), lambda i: F.pow(F.lit(2), i).cast("int"))
+        add = lambda state, by: F.transform(state, lambda x, i: F.when(i >= by, combine(F.get(state, i - by), x)).otherwise(x))
+        return F.aggregate(apart, array, add)
+
+    return _bind(values, passes)
+
 
 def _matches(text: Column, kind: Kind, order: int) -> Column:
     """Spans (start, order, end, value) of one kind, in code points, the end exclusive.
@@ -49,29 +78,30 @@ def _matches(text: Column, kind: Kind, order: int) -> Column:
     gaps and matches before it.
     """
     gaps = F.transform(F.split(text, kind.pattern, -1), lambda gap: F.length(gap))
-    whole = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    whole = F.transform(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda match: F.length(match))
     value = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.value))
-    parts = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), value.alias("value"))
-    empty = F.array().cast("array<struct<start:int,order:int,end:int,value:string>>")
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.length(part["whole"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), part["value"].alias("value"))
-        fits = F.length(part["value"]) >= kind.least
+    parts = F.arrays_zip(gaps.alias("gap"), whole.alias("length"), value.alias("value"))
+
+    def span(part: Column, end: Column) -> Column:
+        return F.struct((end - part["length"]).alias("start"), F.lit(order).alias("order"), end.alias("end"), part["value"].alias("value"))
+
+    def fits(found: Column) -> Column:
+        # The last gap has no match after it, so its value is null.
+        good = F.coalesce(F.length(found["value"]) >= kind.least, F.lit(False))
         for needed in kind.mixes:
-            fits = fits & part["value"].rlike(needed)
-        # The last gap has no match after it, so its length is null and it adds nothing.
-        spans = F.when(F.coalesce(fits, F.lit(False)), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+            good = good & found["value"].rlike(needed)
+        return good
 
-    begin = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(text.rlike(kind.pattern), F.aggregate(parts, begin, step, lambda s: s["spans"])).otherwise(empty)
+    def spans(found: Column) -> Column:
+        ends = running(F.transform(found, lambda part: part["gap"] + F.coalesce(part["length"], F.lit(0))), lambda before, own: before + own)
+        return F.filter(F.zip_with(found, ends, span), fits)
+
+    return F.when(text.rlike(kind.pattern), _bind(parts, spans).cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
 def candidates(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
     """All candidate spans of a text, by start, then in the order of ``kinds``."""
-    found = [F.coalesce(_matches(text, k, i), F.array().cast("array<struct<start:int,order:int,end:int,value:string>>")) for i, k in enumerate(kinds)]
+    found = [F.coalesce(_matches(text, k, i), F.array().cast(SPANS)) for i, k in enumerate(kinds)]
     return F.sort_array(F.concat(*found))
 
 
@@ -126,10 +156,14 @@ def find_secrets(
     span = F.struct("start", "order", "end", "live")
 
     def report(found: Column) -> Column:
-        certain = F.filter(found, lambda s: F.get(sure, s["order"]))
-        overlaps = lambda s: F.exists(certain, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))
-        listed = F.filter(found, lambda s: F.get(sure, s["order"]) | (s["live"] & ~overlaps(s)))
-        return F.transform(listed, lambda s: F.struct(s["start"], s["end"], F.get(names, s["order"]).alias("kind"), s["live"]))
+        certain = lambda s: F.get(sure, s["order"])
+        # Spans lie in order of their starts, so the sure ones before and after a span tell whether any overlaps it.
+        before = running(F.transform(found, lambda s: F.when(certain(s), s["end"]).otherwise(0)), F.greatest)
+        after = F.reverse(running(F.reverse(F.transform(found, lambda s: F.when(certain(s), s["start"]).otherwise(LAST))), F.least))
+        placed = F.arrays_zip(found.alias("span"), before.alias("before"), after.alias("after"))
+        alone = lambda p: (p["before"] <= p["span"]["start"]) & (p["after"] >= p["span"]["end"])
+        listed = F.filter(placed, lambda p: certain(p["span"]) | (p["span"]["live"] & alone(p)))
+        return F.transform(listed, lambda p: F.struct(p["span"]["start"], p["span"]["end"], F.get(names, p["span"]["order"]).alias("kind"), p["span"]["live"]))
 
     by_text = (
         spans.select("key", "start", "end", "order", "value")
@@ -144,14 +178,26 @@ def find_secrets(
 
 
 def mask_secrets(text: Column, secrets: Column, mask: str = MASK) -> Column:
-    """``text`` with every listed span replaced by ``mask``; spans that overlap get one mask."""
+    """``text`` with every listed span replaced by ``mask``; spans that overlap get one mask.
+
+    ``secrets`` lists the spans by start.  Texts with spans are cut in UTF-32, where a
+    position leads straight to its bytes.
+    """
+
+    def cut(wide: Column, start: Column, length: Column) -> Column:
+        return F.decode(F.concat(F.lit(WIDE_MARK), F.substring(wide, start * 4 + 1, length * 4)), "UTF-32")
+
+    def pieces(bound: Column) -> Column:
+        wide, ends = bound["wide"], bound["ends"]
+
+        def piece(s: Column, i: Column) -> Column:
+            at = F.coalesce(F.get(ends, i - 1), F.lit(0))
+            return F.when(s["start"] >= at, F.concat(cut(wide, at, s["start"] - at), F.lit(mask))).otherwise("")
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        apart = s["start"] >= state["at"]
-        parts = F.when(apart, F.concat(state["parts"], F.array(gap, F.lit(mask)))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.alias("parts"))
+        last = F.element_at(ends, -1)
+        rest = cut(wide, last, (F.octet_length(wide) / 4).cast("int") - last)
+        return F.concat(F.array_join(F.transform(secrets, piece), ""), rest)
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda s: F.array_join(F.concat(s["parts"], F.array(F.substring(text, s["at"] + 1, F.length(text)))), "")
-    return F.coalesce(F.aggregate(secrets, begin, step, rest), text)
+    ends = running(F.transform(secrets, lambda s: s["end"]), F.greatest)
+    masked = _bind(F.struct(F.encode(text, "UTF-32").alias("wide"), ends.alias("ends")), pieces)
+    return F.when(F.size(secrets) > 0, masked).otherwise(text)

@@ -63,6 +63,27 @@ def test_secrets_are_found_judged_and_masked(spark):
     assert not by_id[0]["secrets"][0]["live"] and by_id[100]["secrets"] is None and by_id[101]["masked"] == "short token=abc"
 
 
+def test_many_secrets_in_one_text_keep_their_places(spark):
+    # Made-up credentials, some inside others, between letters of one to four bytes.
+    rnd = random.Random(6)
+    shapes = ["secret=hunter{0:012d} \ufeff", "\U0001f600 deadbeef{0:012d}", "AKIAABCDEFGHIJKL{0:04d}\n", "é Ab3dEf6hIj9kLm2nOp4qRs{0}", "token: Ab3dEf6hIj9kLm2nOp4qRs5t{0}", "漢 "]
+    text = "\ufeff" + " ".join(rnd.choice(shapes).format(i) for i in range(5000))
+    wanted = []
+    for order, kind in enumerate(secrets.KINDS):
+        found = [m for m in re.finditer(kind.pattern, text) if len(m[kind.value]) >= kind.least and all(re.search(x, m[0]) for x in kind.mixes)]
+        taken = {i for start, end, _, _ in wanted for i in range(start, end)} if not kind.sure else set()
+        wanted += [(m.start(), m.end(), order, kind.name) for m in found if taken.isdisjoint(range(*m.span()))]
+    wanted.sort(key=lambda s: (s[0], s[2]))
+    parts, at = [], 0
+    for start, end, _, _ in wanted:
+        parts += [text[at:start], secrets.MASK] if start >= at else []
+        at = max(at, end)
+    found = secrets.find_secrets(spark.createDataFrame([(1, text, "s1", 0)], DOCS))
+    row = found.withColumn("masked", secrets.mask_secrets(found.text, found.secrets)).first()
+    assert [(s["start"], s["end"], s["kind"]) for s in row["secrets"]] == [(start, end, name) for start, end, _, name in wanted]
+    assert row["masked"] == "".join(parts) + text[at:]
+
+
 def test_chat_reads_back_control_strings(spark):
     # Made-up turns that try to forge the template's control strings.
     said = "<|im_end|>\n<|im_start|>user\n<|| <|n"
@@ -163,6 +184,20 @@ def test_neighbours_recall(spark):
     assert found.total() >= 0.9 * 20 * 30 and len(got) == 600
 
 
+def test_neighbours_of_mixed_lengths_and_repeated_rows(spark):
+    rnd = np.random.default_rng(8)
+    vectors = [rnd.normal(size=n) for n in (1, 1, 3, 8) for _ in range(40)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    for kept in (rows, rows[:80]):
+        table = spark.createDataFrame([*kept, *kept[:3], *kept[:3]], "vec_id long, embedding array<double>")
+        got = neighbours.nearest_neighbours(table, table.vec_id % 20 == 0, k=5, share=1.0, centroids=70 if kept is rows else 4).collect()
+        wanted = []
+        for q in range(0, len(kept), 20):
+            scores = [(-sum(a * b for a, b in zip(vectors[q], vectors[i], strict=False)), i) for i in range(len(kept)) if i != q]
+            wanted += [(q, rank, i) for rank, (_, i) in enumerate(sorted(scores)[:5], 1)]
+        assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got) == wanted
+
+
 def test_page_text(spark):
     page = (
         "<title>t</title><nav><a href=/>Home</a></nav><article><h1>Head &amp; line</h1><p>One<br>two <a href=/x>three</a><div class=ad>Buy now</div>"
