@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstyle.llm.text import WORD, count_matches
+from playstyle.llm.text import WORD, count_matches, unused_name
 
 #: Weights dealt to the sources in order of their names, repeating.
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -81,15 +81,16 @@ def mix_sources(
     the added ones are replaced.
     """
     kept = docs.drop(*MIX_COLUMNS)
+    mixed_source, mix_draw = unused_name(kept, "mixed_source"), unused_name(kept, "mix_draw")
     sized = kept.withColumn("size", count_matches(F.col("text"), WORD) if size is None else size)
-    targets = source_targets(sized.select("source", "size"), weights, budget, max_rate).withColumnRenamed("source", "mixed_source")
+    targets = source_targets(sized.select("source", "size"), weights, budget, max_rate).withColumnRenamed("source", mixed_source)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     # The draw is made before the join, so that a caller who drops the text does not shuffle it.
-    drawn = sized.withColumn("mix_draw", draw)
+    drawn = sized.withColumn(mix_draw, draw)
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
-    copies = F.floor(rate) + (F.col("mix_draw") < rate - F.floor(rate)).cast("long")
+    copies = F.floor(rate) + (F.col(mix_draw) < rate - F.floor(rate)).cast("long")
     return (
-        drawn.join(targets, F.col("source").eqNullSafe(F.col("mixed_source")))
+        drawn.join(targets, F.col("source").eqNullSafe(F.col(mixed_source)))
         .withColumn("copies", copies)
         .select(*kept.columns, *MIX_COLUMNS)
     )
@@ -97,5 +98,5 @@ def mix_sources(
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """The mixture itself: each row of :func:`mix_sources` as often as ``copies`` says, without the added columns."""
-    copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return mixed.select("*", copy.alias("mix_copy")).drop("mix_copy", *MIX_COLUMNS)
+    copy, name = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))), unused_name(mixed, "mix_copy")
+    return mixed.select("*", copy.alias(name)).drop(name, *MIX_COLUMNS)

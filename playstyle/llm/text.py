@@ -24,6 +24,15 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def set_aside(df: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with its own columns of these names renamed, and the columns that select all of them back.
+
+    Lets an operator add columns of these names without loss of the caller's.
+    """
+    renamed = {c: unused_name(df, f"own_{c}") for c in df.columns if c.lower() in names}
+    return df.withColumnsRenamed(renamed), [F.col(f"`{renamed.get(c, c)}`").alias(c) for c in df.columns]
+
+
 def text_key(text: Column) -> Column:
     """A key that equal texts share and different texts do not (null counts as empty)."""
     return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
