@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstyle.llm.components import components
 from playstyle.llm.hashing import BASE, mix, word_hashes
+from playstyle.operators.graph import components
 
 #: Words of an n-gram.
 N = 5

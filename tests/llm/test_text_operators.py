@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from playstyle.llm import bpe, chat, components, jaccard, lm, mixing, neighbours, pages, quality, secrets, shards
+from playstyle.llm import bpe, chat, jaccard, lm, mixing, neighbours, pages, quality, secrets, shards
 
 DOCS = "doc_id long, text string, source string, size long"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -123,7 +123,7 @@ def test_divide_skip_finds_every_partner():
 
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)], "a long, b long")
-    assert {tuple(r) for r in components.components(edges).collect()} == {(i, 1) for i in range(1, 61)} | {(100, 100), (101, 100)}
+    assert {tuple(r) for r in jaccard.components(edges).collect()} == {(i, 1) for i in range(1, 61)} | {(100, 100), (101, 100)}
 
 
 def test_bpe_equals_the_library_and_decodes(spark, texts):
