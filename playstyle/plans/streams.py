@@ -175,7 +175,7 @@ def stream_games_with_roles(
     docs = file_stream(spark, source or stream_path(data_dir, "player_docs"), S.DOCUMENT, max_bytes_per_trigger)
     roles = file_stream(spark, role_source or stream_path(data_dir, "game_roles"), S.GAME_ROLE, max_bytes_per_trigger)
     _run(J.start_games_with_roles(docs, roles, out, ckpt))
-    return SK.current_rows(spark, f"{out}/games", S.GAME_WITH_ROLE, ["sid", "gid"])
+    return J.games_table(spark, out)
 
 
 def stream_ladder_stays(

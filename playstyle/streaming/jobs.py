@@ -15,7 +15,7 @@ tables under ``out_dir`` with the checkpoint under ``checkpoint_dir``:
   two inputs that do not wait for each other;
 * :func:`start_ladder_stays` keeps the stays of players in the top ranks.
 
-The aggregates are Structured Streaming state (partially aggregated before the
+The totals, features and stays are Structured Streaming state (partially aggregated before the
 shuffle, so a player holding a large share of the rows adds one state update
 per partition and batch, not one per row).  No watermark is set: a crawl is
 never closed, so a document that arrives after documents of later crawls still
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -38,6 +38,7 @@ from playstyle import schema as S
 from playstyle.functions.measures import crawl_seconds
 from playstyle.operators import cohort as C
 from playstyle.operators import features as FT
+from playstyle.operators import histories
 from playstyle.operators import sketches as SE
 from playstyle.sources import exports as X
 from playstyle.streaming import sinks as SK
@@ -121,28 +122,34 @@ def start_crawl_sketches(docs: DataFrame, out_dir: str, checkpoint_dir: str, ava
 def start_games_with_roles(
     docs: DataFrame, roles: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep one row per player and game with its role in ``out_dir/games`` (updatable).
+    """Keep each player's games with their roles in ``out_dir/games``, which :func:`games_table` reads.
 
-    Both inputs become rows of one stream, and the state holds the latest entry and the
-    latest role of each (player, game).  So a role may come before or after its game, and
-    neither input needs a watermark.
+    Both inputs become rows of one stream, so a role may come before or after its game and
+    neither input needs a watermark.  The stream itself keeps no state, since it would hold
+    every game of every player in the executors' memory: a batch writes the latest entry and
+    the latest role that it brings for each (player, game), and the greatest over all batches count.
     """
-    entries = docs.filter(F.col("sid").isNotNull()).select(
-        "sid", crawl_seconds(F.col("updateAt")).alias("crawl"), "doc_id", F.posexplode("games").alias("pos", "game")
-    )
-    # Structs order by their fields in turn, NULL first: the greatest is the latest crawl's first entry.
-    entry = F.struct("crawl", "doc_id", (-F.col("pos")).alias("place"), "game")
-    games = entries.filter(F.col("game.gid").isNotNull()).select("sid", F.col("game.gid").alias("gid"), entry.alias("entry"))
-    known = roles.filter(F.col("role").isNotNull()).select("sid", "gid", F.struct("role_id", "role").alias("known"))
-    both = games.unionByName(known, allowMissingColumns=True).groupBy("sid", "gid")
-    latest = both.agg(F.max("entry").alias("entry"), F.max("known").alias("known"))
-
-    def played(batch: DataFrame) -> DataFrame:
-        counters = [F.col(f"entry.game.{f}").alias(f) for f in S.MEASURE_FIELDS]
-        return batch.filter(F.col("entry").isNotNull()).select("sid", "gid", F.col("known.role").alias("role"), *counters)
-
-    writer = SK.batch_writer(f"{out_dir}/games", played)
-    return _start(latest, writer, f"{out_dir}/games", f"{checkpoint_dir}/games", "update", "games_with_roles", available_now)
+    known = roles.filter(F.col("role").isNotNull() & F.col("sid").isNotNull() & F.col("gid").isNotNull())
+    both = histories.listed_games(docs).unionByName(known.select("sid", "gid", "role_id", "role"), allowMissingColumns=True)
+    writer = SK.batch_writer(f"{out_dir}/games", _latest_of_batch)
+    return _start(both, writer, f"{out_dir}/games", f"{checkpoint_dir}/games", "append", "games_with_roles", available_now)
+
+
+def _latest_of_batch(batch: DataFrame) -> DataFrame:
+    """(sid, gid, entry, known) with the latest entry and the latest role of each player and game, NULL if there is none."""
+    known = F.max(F.when(F.col("role").isNotNull(), F.struct("role_id", "role")))
+    # Dealt first, so that only what a task receives is sorted.
+    return batch.repartition("sid", "gid").groupBy("sid", "gid").agg(histories.latest_entry().alias("entry"), known.alias("known"))
+
+
+def games_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current table kept by :func:`start_games_with_roles`: one row per player and game."""
+    rows = SK.table_with_batches(spark, f"{out_dir}/games", S.GAME_AND_ROLE_UPDATE)
+    # The rows of a single batch differ in player and game already.
+    if len(rows.select(SK.BATCH_COLUMN).distinct().take(2)) > 1:
+        rows = rows.repartition("sid", "gid").groupBy("sid", "gid").agg(F.max("entry").alias("entry"), F.max("known").alias("known"))
+    counters = [F.col(f"entry.{f}").alias(f) for f in S.MEASURE_FIELDS]
+    return rows.filter(F.col("entry").isNotNull()).select("sid", "gid", F.col("known.role").alias("role"), *counters)
 
 
 def _best_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -125,6 +125,12 @@ def test_games_meet_their_roles_in_any_order(spark, sf001, scratch_dir, scale):
     assert_same_rows(spark_rows(result), spark_rows(games.select(*result.columns)), "stream_games_with_roles")
 
 
+def test_games_of_a_stream_are_not_kept_as_state(spark, sf0001, scratch_dir):
+    # State would hold every game of every player in memory.
+    ST.stream_games_with_roles(spark, sf0001, f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    assert os.path.exists(f"{scratch_dir}/ckpt/games/commits/0") and not os.path.exists(f"{scratch_dir}/ckpt/games/state")
+
+
 def test_players_over_spans_read_each_file_once(spark, sf001, scratch_dir):
     inbox, deliver = staged_arrival(sf001, scratch_dir, "player_docs")
     out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
