@@ -2,8 +2,9 @@
 
 import random
 
-from playstyle.operators import graph
+from playstyle.operators import graph, histories
 from playstyle.plans import history as HI
+from playstyle.plans import inputs as I
 
 from helpers import assert_same_rows, spark_rows
 
@@ -67,3 +68,8 @@ def test_components_of_chains_hubs_and_odd_links(spark):
     got = dict(map(tuple, graph.components(links).collect()))
     assert got == {f"c{i:03d}": "c000" for i in range(71)} | {f"h{i:03d}": "h000" for i in range(501)}
     assert graph.components(links.limit(0)).count() == 0
+
+
+def test_histories_are_dealt_once(spark, sf0001, capsys):
+    histories.merged_history(I.documents(spark, sf0001)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
