@@ -1,57 +1,68 @@
-"""Sets of players who share games, found level by level."""
+"""Sets of players who share games, found among the company of one player at a time."""
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import batched, groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from playstyle.session import stored
+_FOUND = pa.schema([("players", pa.list_(pa.string())), ("n_games", pa.int64()), ("complete", pa.bool_())])
+
 
+def _regular_company(games: list[list[str]], min_games: int) -> Iterator[tuple[list[str], int]]:
+    """Each set of players who share at least ``min_games`` of ``games`` with nobody else in all of these, and their number.
 
-def _close(grown: DataFrame, company: DataFrame) -> DataFrame:
-    """(players, anchor, gid): everybody who took part in all games of each ``seed`` of ``grown`` (seed, anchor, gid)."""
-    present = grown.join(company, ["anchor", "gid"]).groupBy("seed", "anchor", "partner").agg(F.count("*").alias("n"))
-    # The seed's own players are in all of its games, so the greatest count is the number of games.
-    by_seed = present.groupBy("seed", "anchor").agg(F.max("n").alias("n"), F.collect_list(F.struct("n", "partner")).alias("partners"))
-    always = F.transform(F.filter("partners", lambda p: p["n"] == F.col("n")), lambda p: p["partner"])
-    players = F.array_sort(F.concat(F.array("anchor"), always))
-    # Several seeds may grow into the same players; one of them is enough.
-    sets = by_seed.select(players.alias("players"), "seed").groupBy("players").agg(F.min("seed").alias("seed"))
-    return grown.join(sets, "seed").select("players", "anchor", "gid")
+    A set is narrowed to the games of one more player and completed with everybody who is
+    in all of them.  If that brings in somebody who sorts before the added player, the same set
+    is reached through that one, so it is left here and no found set has to be remembered.
+    """
+    met = Counter(player for game in games for player in game)
+    regular = sorted(player for player, n in met.items() if n >= min_games)
+    number = {player: i for i, player in enumerate(regular)}
+    present = [[number[player] for player in game if player in number] for game in games]
+    todo = [(range(len(games)), frozenset(), 0)]
+    while todo:
+        shared, players, added = todo.pop()
+        seen = defaultdict(list)
+        for game in shared:
+            for player in present[game]:
+                seen[player].append(game)
+        always = frozenset(player for player, at in seen.items() if len(at) == len(shared))
+        if any(player < added for player in always - players):
+            continue
+        if always:
+            yield [regular[player] for player in sorted(always)], len(shared)
+        todo += [(at, always, player) for player, at in seen.items() if player >= added and player not in always and len(at) >= min_games]
 
 
-def regular_groups(games: DataFrame, min_players: int, min_games: int) -> DataFrame:
+def regular_groups(company: DataFrame, min_players: int, min_games: int) -> DataFrame:
     """(players, n_players, n_games) of every group that shares at least ``min_games`` games.
 
-    ``games`` (sid_a, sid_b, gid) holds the games of each pair who share enough of them,
-    once.  A group is complete: nobody else took part in all of its games.  Every pair is
-    completed first; then each group is narrowed to the games that one more player shares,
-    and completed again, until no new group appears.  A group looks for others only among
-    the regular partners of its ``anchor``, the player of the first pair who met theirs least, so
-    a player who meets everybody, or a game id that very many share, adds little.
+    ``company`` (anchor, partners) has a row for each game of each player, with those who took
+    part and come after the anchor in an order that is the same for all games; rows with fewer
+    than ``min_players - 1`` partners may be missing.  A group is found among the games of its
+    first player.  It is complete unless somebody before that player was in all of its games
+    too: then the group of the last such player has the same games, and names this one.
     """
-    turned = games.select("sid_b", "sid_a", "gid")
-    company = stored(games.union(turned).toDF("anchor", "partner", "gid"), "company")
-    degree = company.groupBy("anchor").agg(F.count("*").alias("degree"))
-    sizes = degree.select(F.col("anchor").alias("partner"), F.col("degree").alias("partner_degree"))
-    ranked = company.join(degree, "anchor").join(sizes, "partner")
-    fewest = F.struct("degree", "anchor") < F.struct(F.col("partner_degree").alias("degree"), F.col("partner").alias("anchor"))
-    grown = ranked.filter(fewest).select(F.array("anchor", "partner").alias("seed"), "anchor", "gid")
-    groups = None
-    while True:
-        found = _close(grown, company)
-        if groups is not None:
-            found = found.join(groups.select("players"), "players", "left_anti")
-        found = stored(found, "groups")
-        counted = found.groupBy("players").agg(F.count("*").alias("n_games"))
-        if found.isEmpty():
-            break
-        groups = stored(counted if groups is None else groups.union(counted), "all_groups")
-        joined = found.join(company, ["anchor", "gid"]).filter(~F.array_contains("players", F.col("partner")))
-        shared = F.count("*").over(Window.partitionBy("players", "partner"))
-        narrowed = joined.withColumn("shared", shared).filter(F.col("shared") >= min_games)
-        grown = stored(narrowed.select(F.concat("players", F.array("partner")).alias("seed"), "anchor", "gid"), "narrowed")
-    if groups is None:
-        groups = counted
-    return groups.select("players", F.size("players").alias("n_players"), "n_games").filter(F.col("n_players") >= min_players)
+
+    def found(rows: Iterator[tuple[str, list[str]]]) -> Iterator[tuple[list[str], int, bool]]:
+        for anchor, games in groupby(rows, lambda row: row[0]):
+            for partners, n_games in _regular_company([partners for _, partners in games], min_games):
+                if len(partners) >= min_players - 1:
+                    yield sorted([anchor, *partners]), n_games, True
+                if len(partners) >= min_players:
+                    yield partners, n_games, False
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for some in batched(found(rows), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*some), _FOUND.types)], schema=_FOUND)
+
+    dealt = company.select("anchor", "partners").repartition("anchor").sortWithinPartitions("anchor")
+    sets = dealt.mapInArrow(search, "players array<string>, n_games long, complete boolean")
+    groups = sets.groupBy("players", "n_games").agg(F.bool_and("complete").alias("complete")).filter("complete")
+    return groups.select("players", F.size("players").alias("n_players"), "n_games")

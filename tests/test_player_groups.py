@@ -2,6 +2,7 @@
 
 import random
 
+from playstyle import session
 from playstyle.operators import graph, histories
 from playstyle.plans import history as HI
 from playstyle.plans import inputs as I
@@ -61,6 +62,30 @@ def test_regular_groups_match_brute_force(spark, scratch_dir, monkeypatch):
     assert HI.regular_groups(spark, scratch_dir, 3, 1000).count() == 0
 
 
+def test_busy_players_change_no_group(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(HI, "CROWD", 12)
+    rnd = random.Random(3)
+    games = [{0, *rnd.sample(range(1, 5), 2), *rnd.sample(range(5, 14), 4)} for _ in range(50)]
+    played = [(f"p{i}", [f"g{j}" for j, g in enumerate(games) if i in g] + ["crowded"] * (i != 3)) for i in range(14)]
+    write_played(spark, scratch_dir, [*played, ("", ["g1", "g2", "g3", "g4"]), (None, ["g1"]), ("none", [None])])
+    counted = [*played, ("", ["g1", "g2", "g3", "g4"])]
+    for busy in (20, 0):
+        monkeypatch.setattr(HI, "BUSY", busy)
+        for players, shared in ((3, 1), (3, 3), (4, 2)):
+            expected = sorted(brute_groups(counted, players, shared))
+            got = HI.regular_groups(spark, scratch_dir, players, shared).collect()
+            assert sorted((tuple(r.players), r.n_players, r.n_games) for r in got) == expected and len(expected) > 10
+
+
+def test_groups_of_all_sizes_are_found_in_one_pass(spark, sf0001, monkeypatch, capsys):
+    tables, run_dir = [], session.run_dir
+    monkeypatch.setattr(session, "run_dir", lambda spark, name: tables.append(name) or run_dir(spark, name))
+    HI.regular_groups(spark, sf0001).explain()
+    # The games are dealt to their players once, then equal groups meet.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert tables == ["busy_players", "games"]
+
+
 def test_components_of_chains_hubs_and_odd_links(spark):
     chain = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(70)]
     hub = [("h500", f"h{i:03d}") for i in range(500)]
